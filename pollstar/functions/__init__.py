@@ -4,7 +4,7 @@ from pollstar.functions.parsing import (
     calendar_date,
     decimal_text,
     integer_text,
-    result_members,
+    with_result_members,
 )
 
-__all__ = ["calendar_date", "decimal_text", "integer_text", "result_members"]
+__all__ = ["calendar_date", "decimal_text", "integer_text", "with_result_members"]

@@ -17,9 +17,14 @@ whether a null means "reject the entry" or "report null".
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Characters with the Unicode White_Space property.
+UNICODE_SPACE = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+# JSON parser settings: standard JSON only.
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 INTEGER_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
 DECIMAL_TEXT = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+))\s*$"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -54,18 +59,22 @@ def _member_percent(value: Column) -> Column:
     )
 
 
-def result_members(results: Column | str) -> Column:
-    """Members of a ``Results`` JSON object, one per distinct member name.
+def with_result_members(df: DataFrame, results: str = "Results", out: str = "members") -> DataFrame:
+    """Adds ``out``: the members of the ``results`` JSON object, one per distinct member name.
 
-    Returns ``array<struct<party_key: string, percent: double, occurrences: int>>``
-    in the order of each name's last occurrence, or null when the text is not a
-    JSON object. ``percent`` is null when the kept value is not numeric;
-    ``occurrences`` counts how often the name appears in the object.
-    The work stays inside one row: a survey's members are bounded by its own text.
+    ``out`` is ``array<struct<party_key: string, percent: double, occurrences: int>>``
+    in the order of each name's last occurrence, or null when the text is not a JSON
+    object. ``percent`` is null when the kept value is not numeric; ``occurrences``
+    counts how often the name appears in the object. The text is parsed once, in its
+    own projection, and the member logic works on that array; the work stays inside
+    one row, bounded by the survey's own text.
     """
-    text = _col(results)
-    parsed = F.when(text.rlike(r"^\s*\{[\s\S]*\}\s*$"), F.from_json(text, "map<string,variant>"))
-    entries = F.map_entries(parsed)
+    text = F.col(results)
+    parsed = F.when(
+        text.rlike(r"^\s*\{[\s\S]*\}\s*$"), F.from_json(text, "map<string,variant>", JSON_OPTIONS)
+    )
+    staged = df.withColumn("_result_entries", F.map_entries(parsed))
+    entries = F.col("_result_entries")
     kept = F.filter(
         entries,
         lambda e, i: ~F.exists(
@@ -73,7 +82,7 @@ def result_members(results: Column | str) -> Column:
             lambda later: later["key"] == e["key"],
         ),
     )
-    return F.transform(
+    members = F.transform(
         kept,
         lambda e: F.struct(
             e["key"].alias("party_key"),
@@ -81,3 +90,18 @@ def result_members(results: Column | str) -> Column:
             F.size(F.filter(entries, lambda o: o["key"] == e["key"])).alias("occurrences"),
         ),
     )
+    return staged.withColumn(out, members).drop("_result_entries")
+
+
+def keep_rows(df: DataFrame, condition: Column, columns: list[Column | str] | None = None) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, as ``columns`` (default: all).
+
+    A plain ``where`` on a derived column is pushed below the projections that
+    define it, and the optimizer then copies their expressions into the filter --
+    for ``Results`` that means parsing the JSON again inside every lambda. Producing
+    the kept row from a generator instead leaves the projections where they are, so
+    each row's text is parsed exactly once.
+    """
+    chosen = [F.col(c) if isinstance(c, str) else c for c in (columns or df.columns)]
+    row = F.struct(*chosen)
+    return df.select(F.explode(F.when(condition, F.array(row))).alias("_kept")).select("_kept.*")

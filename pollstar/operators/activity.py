@@ -45,8 +45,8 @@ def leader_margin(nested: DataFrame) -> DataFrame:
             ),
         )
     )
-    first = F.element_at(ordered, 1)
-    second = F.when(F.size(ordered) >= 2, F.element_at(ordered, 2))
+    first = F.try_element_at(ordered, F.lit(1))
+    second = F.when(F.size(ordered) >= 2, F.try_element_at(ordered, F.lit(2)))
     return nested.select(
         "survey_id",
         "parliament_id",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pollstar.functions.parsing import calendar_date
+from pollstar.functions.parsing import UNICODE_SPACE, calendar_date
 from pollstar.operators.dimensions import DIMENSIONS
 from pollstar.operators.validation import has_results, with_rejection
 from pollstar.schemas import SURVEY_ENTRY_COLUMNS
@@ -40,7 +40,7 @@ def relanded_entries(survey_entries: DataFrame) -> DataFrame:
 # Label problems that break display or matching: (issue, test on a non-null label).
 LABEL_ISSUES = (
     ("empty", lambda v: F.length(v) == 0),
-    ("outer_space", lambda v: v.rlike(r"(?U)^\s|\s$")),
+    ("outer_space", lambda v: v.rlike(f"^{UNICODE_SPACE}|{UNICODE_SPACE}$")),
     ("line_break", lambda v: v.rlike(r"[\n\r]")),
     ("na", lambda v: v == F.lit("NA")),
 )

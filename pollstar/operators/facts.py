@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pollstar.functions.parsing import calendar_date, integer_text
+from pollstar.functions.parsing import calendar_date, integer_text, keep_rows
 from pollstar.operators.validation import has_results, with_members, with_rejection
 from pollstar.schemas import FACT_COLUMNS
 
@@ -33,23 +33,28 @@ def surveys_nested(latest: DataFrame) -> DataFrame:
     Entries that fail validation, and entries without results, are left out.
     """
     checked = with_rejection(latest)
-    return checked.where(F.col("reason").isNull() & has_results()).select(
-        integer_text("entry_key").alias("survey_id"),
-        integer_text("Institute_ID").alias("institute_id"),
-        integer_text("Parliament_ID").alias("parliament_id"),
-        integer_text("Method_ID").alias("method_id"),
-        integer_text("Tasker_ID").alias("tasker_id"),
-        calendar_date("Date").alias("survey_publish_date"),
-        calendar_date("Survey_Period.Date_Start").alias("survey_start_date"),
-        calendar_date("Survey_Period.Date_End").alias("survey_end_date"),
-        integer_text("Surveyed_Persons", "int").alias("total_surveyees"),
-        F.transform(
-            "members",
-            lambda m: F.struct(
-                integer_text(m["party_key"]).alias("party_id"),
-                m["percent"].alias("percent"),
-            ),
-        ).alias("results"),
+    loadable = F.col("reason").isNull() & has_results()
+    return keep_rows(
+        checked,
+        loadable,
+        [
+            integer_text("entry_key").alias("survey_id"),
+            integer_text("Institute_ID").alias("institute_id"),
+            integer_text("Parliament_ID").alias("parliament_id"),
+            integer_text("Method_ID").alias("method_id"),
+            integer_text("Tasker_ID").alias("tasker_id"),
+            calendar_date("Date").alias("survey_publish_date"),
+            calendar_date("Survey_Period.Date_Start").alias("survey_start_date"),
+            calendar_date("Survey_Period.Date_End").alias("survey_end_date"),
+            integer_text("Surveyed_Persons", "int").alias("total_surveyees"),
+            F.transform(
+                "members",
+                lambda m: F.struct(
+                    integer_text(m["party_key"]).alias("party_id"),
+                    m["percent"].alias("percent"),
+                ),
+            ).alias("results"),
+        ],
     )
 
 

@@ -97,8 +97,8 @@ def change_vs_previous(nested: DataFrame) -> DataFrame:
         prev_results.alias("prev_results"),
         F.explode("results").alias("r"),
     )
-    previous = F.element_at(
-        F.filter("prev_results", lambda o: o["party_id"] == F.col("r.party_id")), 1
+    previous = F.try_element_at(
+        F.filter("prev_results", lambda o: o["party_id"] == F.col("r.party_id")), F.lit(1)
     )["percent"]
     return rows.select(
         "survey_id",

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pollstar.functions.parsing import calendar_date, integer_text, result_members
+from pollstar.functions.parsing import calendar_date, integer_text, keep_rows, with_result_members
 
 
 def with_members(latest: DataFrame) -> DataFrame:
-    """Adds ``members`` (parsed ``Results``, see :func:`result_members`)."""
-    return latest.withColumn("members", result_members("Results"))
+    """Adds ``members`` (parsed ``Results``, see :func:`with_result_members`)."""
+    return with_result_members(latest, "Results", "members")
 
 
 def has_results(members: Column | None = None) -> Column:
@@ -61,8 +61,5 @@ def with_rejection(latest: DataFrame) -> DataFrame:
 
 def rejected_entries(latest: DataFrame) -> DataFrame:
     """The load's quarantine: ``entry_key, landed_at, reason`` of every entry that cannot load."""
-    return (
-        with_rejection(latest)
-        .where(F.col("reason").isNotNull())
-        .select("entry_key", "landed_at", "reason")
-    )
+    checked = with_rejection(latest)
+    return keep_rows(checked, F.col("reason").isNotNull(), ["entry_key", "landed_at", "reason"])
