@@ -32,7 +32,11 @@ def surveys_nested(latest: DataFrame) -> DataFrame:
 
     Entries that fail validation, and entries without results, are left out.
     """
-    checked = with_rejection(latest)
+    return nested_from_checked(with_rejection(latest))
+
+
+def nested_from_checked(checked: DataFrame) -> DataFrame:
+    """:func:`surveys_nested` of entries that already carry ``members`` and ``reason``."""
     loadable = F.col("reason").isNull() & has_results()
     return keep_rows(
         checked,

@@ -61,5 +61,9 @@ def with_rejection(latest: DataFrame) -> DataFrame:
 
 def rejected_entries(latest: DataFrame) -> DataFrame:
     """The load's quarantine: ``entry_key, landed_at, reason`` of every entry that cannot load."""
-    checked = with_rejection(latest)
+    return rejected_from_checked(with_rejection(latest))
+
+
+def rejected_from_checked(checked: DataFrame) -> DataFrame:
+    """:func:`rejected_entries` of entries that already carry ``members`` and ``reason``."""
     return keep_rows(checked, F.col("reason").isNotNull(), ["entry_key", "landed_at", "reason"])
