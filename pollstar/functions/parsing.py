@@ -62,37 +62,70 @@ def _member_percent(value: Column) -> Column:
 def with_result_members(df: DataFrame, results: str = "Results", out: str = "members") -> DataFrame:
     """Adds ``out``: the members of the ``results`` JSON object, one per distinct member name.
 
-    ``out`` is ``array<struct<party_key: string, percent: double, occurrences: int>>``
+    ``out`` is ``array<struct<party_key: string, party_id: bigint, percent: double>>``
     in the order of each name's last occurrence, or null when the text is not a JSON
-    object. ``percent`` is null when the kept value is not numeric; ``occurrences``
-    counts how often the name appears in the object. The text is parsed once, in its
-    own projection, and the member logic works on that array; the work stays inside
-    one row, bounded by the survey's own text.
+    object. ``party_key`` is the name as written, ``party_id`` its integer value (null
+    if it is not an integer), ``percent`` the kept (last) value as a double (null if
+    not numeric). The text is parsed once, in its own projection, and the member
+    logic works on that array; the work stays inside one row, bounded by the survey's
+    own text.
     """
     text = F.col(results)
-    parsed = F.when(
-        text.rlike(r"^\s*\{[\s\S]*\}\s*$"), F.from_json(text, "map<string,variant>", JSON_OPTIONS)
+
+    def member(key: Column, percent: Column) -> Column:
+        return F.struct(key.alias("party_key"), integer_text(key).alias("party_id"), percent.alias("percent"))
+
+    # Parsed as strings, a member value keeps the text of a quoted value and gets a
+    # bare number re-rendered, which the plain-decimal rule accepts -- except when the
+    # rendering uses an exponent. Texts with an exponent anywhere take the exact (and
+    # slower) path that tells numbers from strings by their JSON type.
+    as_text = F.transform(
+        F.map_entries(F.from_json(text, "map<string,string>", JSON_OPTIONS)),
+        lambda e: member(e["key"], decimal_text(e["value"])),
+    )
+    as_typed = F.transform(
+        F.map_entries(F.from_json(text, "map<string,variant>", JSON_OPTIONS)),
+        lambda e: member(e["key"], _member_percent(e["value"])),
+    )
+    staged = df.withColumn(
+        "_result_entries",
+        F.when(~text.rlike(r"^\s*\{[\s\S]*\}\s*$"), F.lit(None))
+        .when(text.rlike(r"[0-9.][eE]"), as_typed)
+        .otherwise(as_text),
     )
-    staged = df.withColumn("_result_entries", F.map_entries(parsed))
     entries = F.col("_result_entries")
-    kept = F.filter(
+    names = F.col("_result_entries.party_key")
+    repeated = F.size(F.array_distinct(names)) < F.size(names)
+    # Almost every object names each party once; only the others need the last-wins pass.
+    last_wins = F.filter(
         entries,
         lambda e, i: ~F.exists(
             F.slice(entries, i + 2, F.greatest(F.size(entries), F.lit(1))),
-            lambda later: later["key"] == e["key"],
-        ),
-    )
-    members = F.transform(
-        kept,
-        lambda e: F.struct(
-            e["key"].alias("party_key"),
-            _member_percent(e["value"]).alias("percent"),
-            F.size(F.filter(entries, lambda o: o["key"] == e["key"])).alias("occurrences"),
+            lambda later: later["party_key"] == e["party_key"],
         ),
     )
+    members = F.when(repeated, last_wins).otherwise(entries)
     return staged.withColumn(out, members).drop("_result_entries")
 
 
+def with_member_occurrences(df: DataFrame, results: str = "Results", out: str = "members") -> DataFrame:
+    """:func:`with_result_members` plus ``occurrences``: how often each kept name appears."""
+    staged = with_result_members(df, results, out)
+    text = F.col(results)
+    names = F.transform(
+        F.map_keys(F.from_json(text, "map<string,string>", JSON_OPTIONS)), lambda k: k
+    )
+    return staged.withColumn("_all_names", F.when(text.rlike(r"^\s*\{[\s\S]*\}\s*$"), names)).withColumn(
+        out,
+        F.transform(
+            out,
+            lambda m: m.withField(
+                "occurrences", F.size(F.filter("_all_names", lambda k: k == m["party_key"]))
+            ),
+        ),
+    ).drop("_all_names")
+
+
 def keep_rows(df: DataFrame, condition: Column, columns: list[Column | str] | None = None) -> DataFrame:
     """Rows of ``df`` where ``condition`` holds, as ``columns`` (default: all).
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pollstar.functions.parsing import calendar_date, integer_text, keep_rows
+from pollstar.functions.parsing import calendar_date, integer_text, keep_rows, with_member_occurrences
 from pollstar.operators.validation import has_results, with_members, with_rejection
 from pollstar.schemas import FACT_COLUMNS
 
@@ -52,11 +52,7 @@ def nested_from_checked(checked: DataFrame) -> DataFrame:
             calendar_date("Survey_Period.Date_End").alias("survey_end_date"),
             integer_text("Surveyed_Persons", "int").alias("total_surveyees"),
             F.transform(
-                "members",
-                lambda m: F.struct(
-                    integer_text(m["party_key"]).alias("party_id"),
-                    m["percent"].alias("percent"),
-                ),
+                "members", lambda m: F.struct(m["party_id"].alias("party_id"), m["percent"].alias("percent"))
             ).alias("results"),
         ],
     )
@@ -104,7 +100,7 @@ def repeated_members(latest: DataFrame) -> DataFrame:
     Shows how often the name occurs, the value the load keeps (the last) and how
     many earlier values it drops.
     """
-    parsed = with_members(latest.select("entry_key", "Results"))
+    parsed = with_member_occurrences(latest.select("entry_key", "Results"))
     return (
         parsed.select("entry_key", F.explode("members").alias("m"))
         .where(F.col("m.occurrences") > 1)

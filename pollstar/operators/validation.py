@@ -39,7 +39,7 @@ def rejection_reason() -> Column:
         (calendar_date("Survey_Period.Date_Start").isNull(), "Date_Start is not a yyyy-MM-dd calendar date"),
         (calendar_date("Survey_Period.Date_End").isNull(), "Date_End is not a yyyy-MM-dd calendar date"),
         (
-            F.exists(members, lambda m: integer_text(m["party_key"]).isNull()),
+            F.exists(members, lambda m: m["party_id"].isNull()),
             "a Results member name is not an integer",
         ),
         (

@@ -525,6 +525,21 @@ SELECT r.parliament_id, r.rank, r.party_id, p.party_name, r.avg_percent, r.surve
 FROM ranked r LEFT JOIN dim_parties p USING (party_id) WHERE r.rank <= 3"""
 )
 
+STREAMING_DAILY_POLL_COUNTS = f"""
+WITH dated AS (
+  SELECT entry_key, landed_at, {_date('Date')} AS publish_date FROM survey_entries
+), per_landing AS (
+  SELECT landed_at, max(publish_date) AS m FROM dated WHERE publish_date IS NOT NULL GROUP BY landed_at
+), marks AS (
+  SELECT landed_at, max(m) OVER (ORDER BY landed_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier_max
+  FROM per_landing
+)
+SELECT d.publish_date, count(DISTINCT d.entry_key) AS surveys
+FROM dated d JOIN marks k USING (landed_at)
+WHERE d.publish_date IS NOT NULL AND (k.earlier_max IS NULL OR d.publish_date >= k.earlier_max - 14)
+GROUP BY d.publish_date
+"""
+
 # Query name -> DuckDB statement of its result.
 BY_QUERY = {
     "survey_entries_latest": SURVEY_ENTRIES_LATEST,
