@@ -14,9 +14,9 @@ from pollstar.schemas import SURVEY_ENTRY_COLUMNS
 def relanded_entries(survey_entries: DataFrame) -> DataFrame:
     """Survey keys landed more than once: copies, landings, first and last, and whether content changed.
 
-    Content is every column but ``landed_at``; with a total order on the content
-    struct, the smallest and greatest values are equal exactly when all rows agree
-    (two nulls count as equal).
+    Content is every column but ``landed_at``, compared as one struct, so two nulls
+    count as equal. Distinct counts are hash aggregations that merge copies on every
+    partition before the shuffle.
     """
     content = F.struct(*[c for c in SURVEY_ENTRY_COLUMNS if c not in ("entry_key", "landed_at")])
     grouped = survey_entries.groupBy("entry_key").agg(
@@ -24,8 +24,7 @@ def relanded_entries(survey_entries: DataFrame) -> DataFrame:
         F.countDistinct("landed_at").alias("landings"),
         F.min("landed_at").alias("first_landed_at"),
         F.max("landed_at").alias("last_landed_at"),
-        F.min(content).alias("_lo"),
-        F.max(content).alias("_hi"),
+        F.countDistinct(content).alias("_versions"),
     )
     return grouped.where(F.col("copies") >= 2).select(
         "entry_key",
@@ -33,7 +32,7 @@ def relanded_entries(survey_entries: DataFrame) -> DataFrame:
         "landings",
         "first_landed_at",
         "last_landed_at",
-        (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("changed"),
+        (F.col("_versions") > 1).alias("changed"),
     )
 
 
@@ -134,26 +133,37 @@ def landing_latency(survey_entries: DataFrame, late_after_days: int = 7) -> Data
 
 
 def load_accounting(entries: dict[str, DataFrame], survey_table: str, latest: DataFrame) -> DataFrame:
-    """Rows read and distinct keys per entry table; for surveys also kept, invalid, empty and fact rows."""
-    rows = []
+    """Rows read and distinct keys per entry table; for surveys also kept, invalid, empty and fact rows.
+
+    Each count is a one-row aggregate; they are stacked and folded per table name by a
+    grouped aggregation, so no join is needed to put them side by side.
+    """
+    extra = ["latest_kept", "invalid", "no_results", "fact_rows"]
+    parts = []
     for name, df in entries.items():
-        rows.append(
+        parts.append(
             df.agg(
                 F.count(F.lit(1)).alias("rows_read"),
                 F.countDistinct("entry_key").alias("distinct_keys"),
-            ).select(F.lit(name).alias("table_name"), "*")
+            ).select(F.lit(name).alias("table_name"), "*", *[F.lit(None).cast("bigint").alias(c) for c in extra])
         )
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
     checked = with_rejection(latest)
     valid = F.col("reason").isNull()
-    survey_stats = checked.agg(
-        F.count(F.lit(1)).alias("latest_kept"),
-        F.count(F.when(~valid, True)).alias("invalid"),
-        F.count(F.when(valid & ~has_results(), True)).alias("no_results"),
-        F.coalesce(F.sum(F.when(valid & has_results(), F.size("members"))), F.lit(0)).cast("bigint").alias("fact_rows"),
-    ).withColumn("table_name", F.lit(survey_table))
-    return out.join(survey_stats, "table_name", "left").select(
-        "table_name", "rows_read", "distinct_keys", "latest_kept", "invalid", "no_results", "fact_rows"
+    parts.append(
+        checked.agg(
+            F.count(F.lit(1)).alias("latest_kept"),
+            F.count(F.when(~valid, True)).alias("invalid"),
+            F.count(F.when(valid & ~has_results(), True)).alias("no_results"),
+            F.coalesce(F.sum(F.when(valid & has_results(), F.size("members"))), F.lit(0)).cast("bigint").alias("fact_rows"),
+        ).select(
+            F.lit(survey_table).alias("table_name"),
+            F.lit(None).cast("bigint").alias("rows_read"),
+            F.lit(None).cast("bigint").alias("distinct_keys"),
+            *extra,
+        )
     )
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part)
+    columns = ["rows_read", "distinct_keys", *extra]
+    return stacked.groupBy("table_name").agg(*[F.max(c).alias(c) for c in columns])

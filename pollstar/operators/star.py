@@ -78,7 +78,7 @@ def parliament_segments(parliaments: DataFrame) -> DataFrame:
     """Each parliament id with the name its extract carries, both from the same row."""
     return parliaments.select(
         F.col("parliament_id").alias("segment_id"), F.col("parliament_name").alias("segment_name")
-    ).dropDuplicates(["segment_id"])
+    ).distinct()
 
 
 def segment_sizes(curated: DataFrame) -> DataFrame:
@@ -87,8 +87,7 @@ def segment_sizes(curated: DataFrame) -> DataFrame:
     A polled parliament's curated rows all carry a survey id; an unpolled one has a
     single padded row without, so ``padded`` needs no second look at the fact.
     """
-    return curated.groupBy("segment_id").agg(
-        F.first("segment_name").alias("segment_name"),
+    return curated.groupBy("segment_id", "segment_name").agg(
         F.count(F.lit(1)).alias("rows"),
         F.countDistinct("survey_id").alias("surveys"),
         F.countDistinct("party_id").alias("parties"),
