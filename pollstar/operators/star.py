@@ -53,6 +53,23 @@ def _padded_like(rows: DataFrame, like: DataFrame) -> DataFrame:
     )
 
 
+def join_parliaments(fact: DataFrame, parliaments: DataFrame) -> DataFrame:
+    """Fact full-outer-joined to parliaments on the merged ``parliament_id`` (14 columns).
+
+    Every fact row with its parliament labels (null when unknown), plus one row per
+    parliament that no fact row names, with only the parliament columns set.
+    """
+    columns = ["parliament_id", *[c for c in FACT_COLUMNS if c != "parliament_id"], *PARLIAMENT_LABELS]
+    polled = fact.join(parliaments, "parliament_id", "left").select(*columns)
+    types = {f.name: f.dataType for f in polled.schema.fields}
+    lonely = _unpolled(parliaments, fact, "parliament_id")
+    present = set(lonely.columns)
+    padded = lonely.select(
+        *[(F.col(c) if c in present else F.lit(None)).cast(types[c]).alias(c) for c in columns]
+    )
+    return polled.unionByName(padded)
+
+
 def serving_rows(enriched: DataFrame) -> DataFrame:
     """The serving table: enriched rows without key columns, duplicates kept."""
     return enriched.select(*SERVING_COLUMNS)

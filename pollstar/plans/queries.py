@@ -143,6 +143,36 @@ def enriched_surveys(spark: SparkSession, source_dir: str) -> DataFrame:
     return star.enrich(_fact(spark, source_dir), dim_parliaments(spark, source_dir), dim_parties(spark, source_dir))
 
 
+def join_parliaments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Poll results full-outer-joined to parliaments, unpolled parliaments kept."""
+    return star.join_parliaments(_fact(spark, source_dir), dim_parliaments(spark, source_dir))
+
+
+def serving_join_on(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The serving table from SQL over temporary views (``FULL JOIN ... ON``), as SQL readers write it."""
+    from pollstar.plans import sql_views
+
+    sql_views.register_star(
+        {
+            "surveys": _fact(spark, source_dir),
+            "parties": dim_parties(spark, source_dir),
+            "parliaments": dim_parliaments(spark, source_dir),
+        },
+        prefix="pollstar_",
+    )
+    return sql_views.serving_by_sql(spark, prefix="pollstar_")
+
+
+def distinct_parliament_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The distinct parliament ids of the dimension: which extracts exist."""
+    return dim_parliaments(spark, source_dir).select("parliament_id").distinct()
+
+
+def distinct_parliament_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The distinct parliament names of the dimension (names may be shared by several ids)."""
+    return dim_parliaments(spark, source_dir).select("parliament_name").distinct()
+
+
 def survey_result_by_party(spark: SparkSession, source_dir: str) -> DataFrame:
     """The serving table: results with party and parliament labels, padded unmatched rows."""
     return star.serving_rows(enriched_surveys(spark, source_dir))

@@ -224,6 +224,18 @@ SURVEY_RESULT_BY_PARTY = (
 
 CURATED_ROWS = STAR_PRELUDE + "SELECT * FROM curated"
 
+JOIN_PARLIAMENTS = (
+    STAR_PRELUDE
+    + """SELECT coalesce(f.parliament_id, p.parliament_id) AS parliament_id, f.survey_id, f.party_id, f.institute_id,
+       f.method_id, f.tasker_id, f.survey_result_by_percent, f.survey_publish_date, f.survey_start_date,
+       f.survey_end_date, f.total_surveyees, p.parliament_name, p.parliament_shortcut, p.parliament_election
+FROM fact_surveys f FULL OUTER JOIN dim_parliaments p ON f.parliament_id = p.parliament_id"""
+)
+
+DISTINCT_PARLIAMENT_IDS = STAR_PRELUDE + "SELECT DISTINCT parliament_id FROM dim_parliaments"
+
+DISTINCT_PARLIAMENT_NAMES = STAR_PRELUDE + "SELECT DISTINCT parliament_name FROM dim_parliaments"
+
 PARLIAMENT_EXTRACT = STAR_PRELUDE + "SELECT * EXCLUDE (segment_id, segment_name) FROM curated WHERE segment_id = 0"
 
 DISTINCT_PARLIAMENT_SEGMENTS = (
@@ -560,6 +572,10 @@ BY_QUERY = {
     "enriched_surveys": ENRICHED_SURVEYS,
     "survey_result_by_party": SURVEY_RESULT_BY_PARTY,
     "curated_rows": CURATED_ROWS,
+    "join_parliaments": JOIN_PARLIAMENTS,
+    "serving_join_on": SURVEY_RESULT_BY_PARTY,
+    "distinct_parliament_ids": DISTINCT_PARLIAMENT_IDS,
+    "distinct_parliament_names": DISTINCT_PARLIAMENT_NAMES,
     "parliament_extract": PARLIAMENT_EXTRACT,
     "distinct_parliament_segments": DISTINCT_PARLIAMENT_SEGMENTS,
     "curated_extract_counts": CURATED_EXTRACT_COUNTS,
