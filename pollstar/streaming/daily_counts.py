@@ -4,8 +4,8 @@ Event time is the publication date. A row is late -- and ignored -- when its
 publication date is more than ``allowed_lateness_days`` before the greatest
 publication date among rows landed strictly earlier. The greatest date seen so far
 is kept between batches (one row per batch, so a replayed batch starts from the
-same value); within a batch it is a running maximum over the batch's distinct
-landing times. Counted (publication date, key) pairs are stored partitioned by
+same value); within a batch it is a prefix maximum over the batch's seconds and a
+running maximum inside each second. Counted (publication date, key) pairs are stored partitioned by
 publication date and merged per batch, so a key landed twice counts once and a
 replayed batch changes nothing.
 """
@@ -42,9 +42,20 @@ def count_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_root
     )
     dated = dated.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        per_landing = dated.groupBy("landed_at").agg(F.max("publish_date").alias("_m"))
-        earlier = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
-        marks = per_landing.select("landed_at", F.max("_m").over(earlier).alias("_earlier_max"))
+        # Greatest publication date landed strictly earlier, in two levels: a prefix
+        # maximum over whole seconds (one row per second of the batch's time span) and
+        # a running maximum inside each second, partitioned by that second.
+        second = F.date_trunc("second", "landed_at").alias("_second")
+        per_landing = dated.groupBy(second, "landed_at").agg(F.max("publish_date").alias("_m"))
+        per_second = per_landing.groupBy("_second").agg(F.max("_m").alias("_sm"))
+        before_second = per_second.select(
+            "_second",
+            F.max("_sm").over(Window.orderBy("_second").rowsBetween(Window.unboundedPreceding, -1)).alias("_prev"),
+        )
+        within = Window.partitionBy("_second").orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
+        marks = per_landing.select("_second", "landed_at", F.max("_m").over(within).alias("_in_second")).join(
+            before_second, "_second"
+        ).select("landed_at", F.greatest("_prev", "_in_second").alias("_earlier_max"))
         seen_before = F.lit(before).cast("date")
         limit = F.greatest(F.col("_earlier_max"), seen_before)
         counted = dated.join(marks, "landed_at").where(
