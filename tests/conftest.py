@@ -1,4 +1,6 @@
 import os
+import tempfile
+
 import pytest
 
 from pollstar.session import build_session
@@ -11,7 +13,11 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[8]", spark__sql__shuffle__partitions="8")
+    session = build_session(
+        "local[8]",
+        spark__sql__shuffle__partitions="8",
+        spark__sql__warehouse__dir=tempfile.mkdtemp(prefix="pollstar-warehouse-"),
+    )
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
