@@ -25,8 +25,34 @@ PARLIAMENT_LABELS = ("parliament_name", "parliament_shortcut", "parliament_elect
 PARTY_LABELS = ("party_name", "party_shortcut")
 
 
+def fact_keys(fact: DataFrame) -> DataFrame:
+    """``id, parliament_id, party_id``: every id the fact uses, flagged by where it is used.
+
+    One partially aggregated pass serves both anti-joins below. The flags are
+    aggregate results, so each branch's filter stays above the aggregation and
+    Spark runs the identical pass once and reuses it.
+    """
+    pairs = F.array(
+        F.struct(F.lit("parliament_id").alias("kind"), F.col("parliament_id").alias("id")),
+        F.struct(F.lit("party_id").alias("kind"), F.col("party_id").alias("id")),
+    )
+    return (
+        fact.select(F.explode(pairs).alias("k"))
+        .groupBy(F.col("k.id").alias("id"))
+        .agg(
+            F.max(F.col("k.kind") == "parliament_id").alias("parliament_id"),
+            F.max(F.col("k.kind") == "party_id").alias("party_id"),
+        )
+    )
+
+
 def _unpolled(dim: DataFrame, fact: DataFrame, key: str) -> DataFrame:
-    return dim.join(fact.select(key).distinct(), key, "left_anti")
+    keys = fact_keys(fact)
+    # Both flags are read (the other one only for its null check), so column pruning
+    # leaves the two branches with one identical aggregation.
+    other = "party_id" if key == "parliament_id" else "parliament_id"
+    ids = keys.where(F.col(key) & F.col(other).isNotNull()).select(F.col("id").alias(key))
+    return dim.join(ids, key, "left_anti")
 
 
 def enrich(fact: DataFrame, parliaments: DataFrame, parties: DataFrame) -> DataFrame:
