@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pollstar.llm import decontamination, near_duplicates, token_files
+from pollstar.llm import decontamination, mixing, near_duplicates, quality_rules, token_files
+
+# Shares of the words of a training mix, by domain.
+DOMAIN_SHARES = {"prose": 0.95, "noise": 0.04, "toxic": 0.01}
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,3 +27,19 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's component of near duplicates, and whether it is the one to keep."""
     return near_duplicates.document_components(table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality counts and the verdict of the quality rules."""
+    return quality_rules.document_quality(table(spark, folder, "documents"))
+
+
+def labelled_domains(spark: SparkSession, folder: str) -> DataFrame:
+    """(doc_id, domain) of the labelled documents: toxic ones, noise of low quality, and prose."""
+    domain = "case when toxic = 1 then 'toxic' when quality = 1 then 'prose' when quality = 0 then 'noise' end"
+    return table(spark, folder, "labels").selectExpr("doc_id", f"{domain} as domain")
+
+
+def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's domains and the rate at which a mix with the wanted shares uses it."""
+    return mixing.document_rates(table(spark, folder, "documents"), labelled_domains(spark, folder), DOMAIN_SHARES)
