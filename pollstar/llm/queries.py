@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pollstar.llm import decontamination, mixing, near_duplicates, quality_rules, token_files
+from pollstar.llm import decontamination, graded_quality, host_reputation, mixing, near_duplicates, quality_rules, repeated_text, token_files
 
 # Shares of the words of a training mix, by domain.
 DOMAIN_SHARES = {"prose": 0.95, "noise": 0.04, "toxic": 0.01}
 
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -43,3 +45,20 @@ def labelled_domains(spark: SparkSession, folder: str) -> DataFrame:
 def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's domains and the rate at which a mix with the wanted shares uses it."""
     return mixing.document_rates(table(spark, folder, "documents"), labelled_domains(spark, folder), DOMAIN_SHARES)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's address and verdict, by rules and the reputation of its host."""
+    outcomes = table(spark, folder, "labels").selectExpr("doc_id as page_id", "quality = 0 or toxic = 1 as bad")
+    return host_reputation.judged_urls(table(spark, folder, "pages"), outcomes, URL_RULES)
+
+
+def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's expected grade: toxic, poor or good."""
+    ratings = table(spark, folder, "labels").selectExpr("doc_id", "if(toxic = 1, 0, 1 + quality) as grade")
+    return graded_quality.document_grades(table(spark, folder, "documents"), ratings, 3)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's bytes that lie in passages which also occur elsewhere, and a digest of the rest."""
+    return repeated_text.document_repeats(table(spark, folder, "documents"))
