@@ -42,9 +42,12 @@ def rule_and_verdict(rules: dict[str, str]) -> tuple[Column, Column]:
     return rule, verdict
 
 
-def _shrunk(members: DataFrame, above: DataFrame, parent: str) -> DataFrame:
-    """``members`` with the posterior (a, b) of their bad share, given their parents' ``rate``."""
-    joined = members.join(above.select(parent, F.col("rate").alias("expected")), parent)
+def _shrunk(members: DataFrame, above: DataFrame | float, parent: str = "") -> DataFrame:
+    """``members`` with the posterior (a, b) of their bad share, given their parents' ``rate`` or one for all."""
+    if isinstance(above, float):
+        joined = members.withColumn("expected", F.lit(above))
+    else:
+        joined = members.join(above.select(parent, F.col("rate").alias("expected")), parent)
     spread = F.col("expected") * (1 - F.col("expected"))
     extra, pairs = joined.agg(
         F.sum((F.col("bad") - F.col("n") * F.col("expected")) ** 2 - F.col("n") * spread), F.sum(F.col("n") * (F.col("n") - 1) * spread)
@@ -69,8 +72,8 @@ def host_reputation(addresses: DataFrame, outcomes: DataFrame) -> DataFrame:
     registered = F.least(size + 1, F.size(labels))
     hosts = stored(hosts.withColumn("suffix", F.array_join(last, ".")).withColumn("domain", F.array_join(F.slice(labels, -registered, registered), ".")), "hosts")
     sums = F.sum("n").alias("n"), F.sum("bad").alias("bad")
-    everything = hosts.agg(*sums).select(F.lit("").alias("all"), ((F.col("bad") + 1) / (F.col("n") + 2)).alias("rate"))
-    suffixes = _shrunk(hosts.groupBy("suffix", F.lit("").alias("all")).agg(*sums), everything, "all")
+    n, bad = hosts.agg(*sums).first()
+    suffixes = _shrunk(hosts.groupBy("suffix").agg(*sums), ((bad or 0) + 1) / ((n or 0) + 2))
     domains = _shrunk(hosts.groupBy("domain", "suffix").agg(*sums), suffixes, "suffix")
     judged = _shrunk(hosts, domains, "domain")
     total = F.col("a") + F.col("b")

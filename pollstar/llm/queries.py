@@ -4,7 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pollstar.llm import decontamination, graded_quality, host_reputation, mixing, near_duplicates, quality_rules, repeated_text, token_files
+from pollstar.llm import (
+    decontamination,
+    graded_quality,
+    host_reputation,
+    masked_words,
+    mixing,
+    near_duplicates,
+    quality_rules,
+    repeated_text,
+    token_files,
+)
 
 # Shares of the words of a training mix, by domain.
 DOMAIN_SHARES = {"prose": 0.95, "noise": 0.04, "toxic": 0.01}
@@ -62,3 +72,8 @@ def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's bytes that lie in passages which also occur elsewhere, and a digest of the rest."""
     return repeated_text.document_repeats(table(spark, folder, "documents"))
+
+
+def masked_word_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How natural every document reads to a masked word model of the corpus."""
+    return masked_words.document_scores(table(spark, folder, "documents"))
