@@ -16,6 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pollstar.functions.parsing import keep_rows
 from pollstar.llm.storage import free_name, stored
 
 LABELLED_ROWS = 20_000
@@ -125,13 +126,6 @@ def fitted_rate(members: DataFrame, name: str, targets: dict[str, float], budget
     return _rate([*steps[:-1], steps[-1] | {"momentum": 0.0}] if steps else steps, F.col(f"{name}.domains"), most)
 
 
-def rated(documents: DataFrame, labelled: DataFrame, targets: dict[str, float], name: str, columns: list[str], **limits: float) -> tuple[DataFrame, Column]:
-    """The ``columns`` of ``documents`` with their membership, and the column of their rates."""
-    model = train(documents, labelled, list(targets))
-    members = stored(with_membership(documents, model, name).select(*columns, name), "membership")
-    return members, fitted_rate(members, name, targets, **limits)
-
-
 def document_rates(documents: DataFrame, labelled: DataFrame, targets: dict[str, float], budget: float | None = None) -> DataFrame:
     """One row per document: words, a probability for each domain, and the rate at which to use it.
 
@@ -139,8 +133,9 @@ def document_rates(documents: DataFrame, labelled: DataFrame, targets: dict[str,
     nothing to any total. Repeated rows have equal rates. Without any words, or without
     documents, all rates are 1.
     """
-    limits = {} if budget is None else {"budget": budget}
-    members, rate = rated(documents.select("doc_id", "text"), labelled, targets, "membership", ["doc_id"], **limits)
+    model = train(documents, labelled, list(targets))
+    members = stored(with_membership(documents.select("doc_id", "text"), model, "membership").drop("text"), "membership")
+    rate = fitted_rate(members, "membership", targets, budget)
     probabilities = [F.get("membership.domains", F.lit(k)).alias(f"p_{d}") for k, d in enumerate(targets)]
     return members.select("doc_id", "membership.n_words", *probabilities, rate.alias("rate"))
 
@@ -152,6 +147,8 @@ def mixed_documents(documents: DataFrame, labelled: DataFrame, targets: dict[str
     lies below its rate.
     """
     name = free_name(documents, "mixing_membership")
-    members, rate = rated(documents, labelled, targets, name, documents.columns, most=1.0)
+    model = train(documents, labelled, list(targets))
+    members = stored(with_membership(documents.select("text"), model, name).drop("text"), "membership")
+    rate = fitted_rate(members, name, targets, most=1.0)
     chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) / float(1 << 20)
-    return members.where(chance < rate).select(*documents.columns)
+    return keep_rows(with_membership(documents, model, name), chance < rate, documents.columns)

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pollstar.functions.parsing import keep_rows
 from pollstar.llm.storage import free_name, stored
 
 SPACE = r"[\x20\x09-\x0D]"
@@ -117,10 +118,8 @@ def fences(measured: DataFrame, counts: str) -> DataFrame:
     return stored(chosen.select("lang", "source", *limits), "fences")
 
 
-def judged(documents: DataFrame, counts: str, verdict: str, columns: list[str]) -> DataFrame:
-    """The ``columns`` of ``documents`` with the struct ``counts`` and the boolean ``verdict``: true for those to keep."""
-    measured = stored(with_counts(documents, counts).select(*columns, counts), "measured")
-    limits = fences(measured, counts)
+def judged(measured: DataFrame, limits: DataFrame, counts: str, verdict: str) -> DataFrame:
+    """``measured``, which holds the struct ``counts``, with the boolean ``verdict``: true for rows to keep."""
     limits = limits.select([F.col(c).alias(f"{verdict}_{c}") for c in limits.columns])
     inside = ~base_failed(counts)
     for m in MEASURES:
@@ -137,13 +136,19 @@ def document_quality(documents: DataFrame) -> DataFrame:
     A null text has no words, and like any text with few words it is rejected. Null
     languages and sources are groups of their own. Repeated rows are judged alike.
     """
-    rows = judged(documents.select("doc_id", "text", "lang", "source"), "counts", "kept", ["doc_id", "lang", "source"])
+    measured = with_counts(documents.select("doc_id", "text", "lang", "source"), "counts").drop("text")
+    measured = stored(measured, "counts")
+    rows = judged(measured, fences(measured, "counts"), "counts", "kept")
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return rows.select("doc_id", *(f"counts.{x}" for x in names), base_failed("counts").alias("base_failed"), "kept")
 
 
 def passing_documents(documents: DataFrame) -> DataFrame:
-    """The documents that the rules keep, with their own columns."""
+    """The documents that the rules keep, with their own columns.
+
+    Texts are measured twice, for the fences and for the verdict; storing a copy of them would cost more.
+    """
     counts, verdict = free_name(documents, "quality_counts"), free_name(documents, "quality_verdict")
-    rows = judged(documents, counts, verdict, documents.columns)
-    return rows.where(verdict).select(*documents.columns)
+    limits = fences(stored(with_counts(documents.select("text", "lang", "source"), counts).drop("text"), "counts"), counts)
+    rows = judged(with_counts(documents, counts), limits, counts, verdict)
+    return keep_rows(rows, F.col(verdict), documents.columns)
