@@ -17,6 +17,8 @@ whether a null means "reject the entry" or "report null".
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +54,12 @@ def calendar_date(c: Column | str) -> Column:
     return F.when(c.rlike(DATE_TEXT), F.try_to_date(c, "yyyy-MM-dd"))
 
 
+def json_object(c: Column | str, what: str) -> Column:
+    """Members of a JSON object, values kept as text; any other text, or null, stops the job with an error naming ``what``."""
+    failure = F.raise_error(F.lit(f"malformed {what}: not a JSON object")).cast("map<string,string>")
+    return F.coalesce(F.from_json(_col(c), "map<string,string>"), failure)
+
+
 def _member_percent(value: Column) -> Column:
     kind = F.schema_of_variant(value)
     return F.when(kind == "STRING", decimal_text(F.variant_get(value, "$", "string"))).when(
@@ -75,24 +83,23 @@ def with_result_members(df: DataFrame, results: str = "Results", out: str = "mem
     def member(key: Column, percent: Column) -> Column:
         return F.struct(key.alias("party_key"), integer_text(key).alias("party_id"), percent.alias("percent"))
 
+    # As the only element of an array, the text cannot be followed by anything else.
+    alone = F.concat(F.lit("["), text, F.lit("]"))
+
+    def members_of(value_type: str, percent: Callable[[Column], Column]) -> Column:
+        objects = F.from_json(alone, f"array<map<string,{value_type}>>", JSON_OPTIONS)
+        return F.transform(objects, lambda o: F.transform(F.map_entries(o), lambda e: member(e["key"], percent(e["value"]))))
+
     # Parsed as strings, a member value keeps the text of a quoted value and gets a
-    # bare number re-rendered, which the plain-decimal rule accepts -- except when the
-    # rendering uses an exponent. Texts with an exponent anywhere take the exact (and
-    # slower) path that tells numbers from strings by their JSON type.
-    as_text = F.transform(
-        F.map_entries(F.from_json(text, "map<string,string>", JSON_OPTIONS)),
-        lambda e: member(e["key"], decimal_text(e["value"])),
-    )
-    as_typed = F.transform(
-        F.map_entries(F.from_json(text, "map<string,variant>", JSON_OPTIONS)),
-        lambda e: member(e["key"], _member_percent(e["value"])),
-    )
-    staged = df.withColumn(
-        "_result_entries",
-        F.when(~text.rlike(r"^\s*\{[\s\S]*\}\s*$"), F.lit(None))
-        .when(text.rlike(r"[0-9.][eE]"), as_typed)
-        .otherwise(as_text),
-    )
+    # bare number re-rendered, at times with an exponent, which the plain-decimal rule
+    # rejects. Objects with a rejected value take the exact (and slower) path that
+    # tells numbers from strings by their JSON type.
+    staged = df.withColumn("_result_texts", F.when(text.rlike(r"^\s*\{[\s\S]*\}\s*$"), members_of("string", decimal_text)))
+    rejected = F.exists(F.flatten("_result_texts"), lambda m: m["percent"].isNull())
+    staged = staged.withColumn("_result_objects", F.when(rejected, members_of("variant", _member_percent)).otherwise(F.col("_result_texts")))
+    staged = staged.withColumn(
+        "_result_entries", F.when(F.size("_result_objects") == 1, F.get("_result_objects", F.lit(0)))
+    ).drop("_result_texts", "_result_objects")
     entries = F.col("_result_entries")
     names = F.col("_result_entries.party_key")
     repeated = F.size(F.array_distinct(names)) < F.size(names)

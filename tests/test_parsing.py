@@ -3,11 +3,13 @@
 import json
 import math
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pollstar.functions.parsing import calendar_date, decimal_text, integer_text, with_result_members
+from pollstar.sources.snapshot import split_sections
 
 
 def _one(spark, expr, value, type_="string"):
@@ -74,3 +76,18 @@ def test_nesting_then_parsing_is_the_identity(spark, objects):
         assert set(parsed) == set(obj)
         for key, value in obj.items():
             assert math.isclose(parsed[key], float(value), rel_tol=0, abs_tol=1e-12)
+
+
+def test_results_with_small_large_and_quoted_numbers(spark):
+    texts = {
+        '{"1": 0.0005, "2": 10000000.0}': [0.0005, 1e7], '{"1": "1e1", "2": 1e1}': [None, 10.0], '{"1": 30} trailing}': None,
+        '{"1": 2} {"2": 3}': None, '{"1": 2}, {"2": 3}': None, "{}": [], '{"1": "12,5"}': [None],
+    }
+    rows = with_result_members(spark.createDataFrame([(t,) for t in texts], "Results string")).collect()
+    assert {r["Results"]: r["members"] and [m["percent"] for m in r["members"]] for r in rows} == {t: x for t, x in texts.items()}
+
+
+def test_a_document_cut_short_is_an_error(spark):
+    documents = spark.createDataFrame([('{"Surveys": {}}',), ('{"Surveys": {"1": {"Da',)], "body string")
+    with pytest.raises(Exception, match="malformed snapshot document"):
+        split_sections(documents).collect()
