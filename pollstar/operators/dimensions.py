@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pollstar.functions.parsing import integer_text
+from pollstar.functions.parsing import UNICODE_SPACE, integer_text
 
 # Dimension -> (id column, {landed field: label column}).
 DIMENSIONS = {
@@ -40,3 +40,34 @@ def dimension(entries: DataFrame, name: str) -> DataFrame:
 def bad_keys(entries: DataFrame) -> DataFrame:
     """Entry keys that are not integers; used to fail a run before it writes anything."""
     return entries.where(integer_text("entry_key").isNull()).select("entry_key")
+
+
+def client_groups(taskers: DataFrame, nested: DataFrame) -> DataFrame:
+    """Clients whose names differ only in case and white space, with the surveys they commissioned in all.
+
+    A client without a name stays alone. Surveys are counted per client id first, so a
+    large client travels as one row per partition.
+    """
+    orders = nested.groupBy("tasker_id").agg(
+        F.count(F.lit(1)).alias("surveys"), F.max("survey_publish_date").alias("last_publish_date")
+    )
+    spaced = F.regexp_replace("tasker_name", f"{UNICODE_SPACE}+", " ")
+    name = F.lower(F.trim(spaced))
+    unnamed = F.coalesce(name == "", F.lit(True))
+    return (
+        taskers.join(orders, "tasker_id", "left")
+        .groupBy(F.when(~unnamed, name).alias("_name"), F.when(unnamed, F.col("tasker_id")).alias("_alone"))
+        .agg(
+            F.min(F.struct("tasker_id", "tasker_name")).alias("first"),
+            F.count(F.lit(1)).alias("ids"),
+            F.coalesce(F.sum("surveys"), F.lit(0)).alias("surveys"),
+            F.max("last_publish_date").alias("last_publish_date"),
+        )
+        .select(
+            F.col("first.tasker_id").alias("client_id"),
+            F.col("first.tasker_name").alias("client_name"),
+            "ids",
+            "surveys",
+            "last_publish_date",
+        )
+    )

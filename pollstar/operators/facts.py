@@ -27,15 +27,16 @@ SURVEY_COLUMNS = (
 )
 
 
-def surveys_nested(latest: DataFrame) -> DataFrame:
+def surveys_nested(latest: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One typed row per loadable survey, with ``results: array<struct<party_id, percent>>``.
 
-    Entries that fail validation, and entries without results, are left out.
+    Entries that fail validation, and entries without results, are left out. ``extra``
+    columns are passed on as they are.
     """
-    return nested_from_checked(with_rejection(latest))
+    return nested_from_checked(with_rejection(latest), extra)
 
 
-def nested_from_checked(checked: DataFrame) -> DataFrame:
+def nested_from_checked(checked: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """:func:`surveys_nested` of entries that already carry ``members`` and ``reason``."""
     loadable = F.col("reason").isNull() & has_results()
     return keep_rows(
@@ -54,13 +55,14 @@ def nested_from_checked(checked: DataFrame) -> DataFrame:
             F.transform(
                 "members", lambda m: F.struct(m["party_id"].alias("party_id"), m["percent"].alias("percent"))
             ).alias("results"),
+            *extra,
         ],
     )
 
 
-def fact_rows(nested: DataFrame) -> DataFrame:
-    """One row per survey and party result, in the trusted fact's column order."""
-    return nested.select(*SURVEY_COLUMNS, F.explode("results").alias("r")).select(
+def fact_rows(nested: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """One row per survey and party result, in the trusted fact's column order, then ``extra``."""
+    return nested.select(*SURVEY_COLUMNS, *extra, F.explode("results").alias("r")).select(
         "survey_id",
         F.col("r.party_id").alias("party_id"),
         "institute_id",
@@ -72,7 +74,8 @@ def fact_rows(nested: DataFrame) -> DataFrame:
         "survey_start_date",
         "survey_end_date",
         "total_surveyees",
-    ).select(*FACT_COLUMNS)
+        *extra,
+    ).select(*FACT_COLUMNS, *extra)
 
 
 def unnested_results(latest: DataFrame) -> DataFrame:

@@ -8,10 +8,13 @@ documented defaults.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pollstar.operators import activity, audits, facts, latest, standings, star, trends, validation
+from pollstar.operators import activity, audits, changes, elections, facts, latest, standings, star, trends, validation
+from pollstar.operators.dimensions import client_groups as grouped_clients
 from pollstar.operators.dimensions import dimension
 from pollstar.schemas import (
     INSTITUTE_ENTRIES,
@@ -21,7 +24,12 @@ from pollstar.schemas import (
     SURVEY_ENTRIES,
     TASKER_ENTRIES,
 )
-from pollstar.sources.entries import read_entry_table, read_entry_tables
+from pollstar.sources.entries import (
+    read_election_results,
+    read_entry_table,
+    read_entry_tables,
+    read_parliament_seats,
+)
 
 _DIM_TABLES = {
     "parliaments": PARLIAMENT_ENTRIES,
@@ -373,3 +381,47 @@ def standings_wide_by_party(spark: SparkSession, source_dir: str, max_age_days:
     return standings.standings_wide(
         standings.current_standings(_nested(spark, source_dir), parties, max_age_days), parties
     )
+
+
+# ---------------------------------------------------------------- elections
+
+
+def seat_projection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seats each party would win on current standings."""
+    return elections.seat_projection(current_standings(spark, source_dir), read_parliament_seats(spark, source_dir))
+
+
+def coalition_majorities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Party combinations whose projected seats reach a majority."""
+    return elections.coalition_majorities(
+        seat_projection(spark, source_dir), read_parliament_seats(spark, source_dir)
+    )
+
+
+def swing_since_election(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each party's current standing against its result in the parliament's last election."""
+    return elections.swing_since_election(
+        current_standings(spark, source_dir), read_election_results(spark, source_dir), dim_parties(spark, source_dir)
+    )
+
+
+def institute_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each institute's last poll before an election was from the result."""
+    return elections.institute_accuracy(
+        _nested(spark, source_dir), read_election_results(spark, source_dir), dim_institutes(spark, source_dir)
+    )
+
+
+# ---------------------------------------------------------------- clients and changes
+
+
+def client_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clients recorded under several ids or spellings, with all polls they commissioned."""
+    return grouped_clients(dim_taskers(spark, source_dir), _nested(spark, source_dir))
+
+
+def refresh_changes(
+    spark: SparkSession, source_dir: str, refreshed_at: datetime.datetime = datetime.datetime(2026, 6, 4)
+) -> DataFrame:
+    """Poll results added, changed or removed since the refresh at ``refreshed_at``."""
+    return changes.changes_since(_entries(spark, source_dir), refreshed_at)

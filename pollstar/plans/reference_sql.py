@@ -552,6 +552,57 @@ WHERE d.publish_date IS NOT NULL AND (k.earlier_max IS NULL OR d.publish_date >=
 GROUP BY d.publish_date
 """
 
+SWING_SINCE_ELECTION = f"""
+WITH standings AS ({CURRENT_STANDINGS}), results AS (SELECT DISTINCT * FROM election_results),
+parliament AS (
+  SELECT s.parliament_id, (SELECT max(election_date) FROM results r
+                           WHERE r.parliament_id = s.parliament_id AND r.election_date <= s.as_of_date) AS election_date
+  FROM (SELECT DISTINCT parliament_id, as_of_date FROM standings) s
+), last_results AS (SELECT r.* FROM results r JOIN parliament USING (parliament_id, election_date)),
+pairs AS (SELECT parliament_id, party_id FROM standings UNION SELECT parliament_id, party_id FROM last_results)
+SELECT p.parliament_id, p.party_id, n.Name AS party_name, d.election_date, s.avg_percent,
+       r.percent AS election_percent, s.avg_percent - r.percent AS swing
+FROM pairs p JOIN parliament d USING (parliament_id)
+LEFT JOIN standings s USING (parliament_id, party_id)
+LEFT JOIN last_results r USING (parliament_id, party_id)
+LEFT JOIN party_entries n ON TRY_CAST(n.entry_key AS BIGINT) = p.party_id
+"""
+
+INSTITUTE_ACCURACY = (
+    STAR_PRELUDE
+    + """, results AS (SELECT DISTINCT * FROM election_results),
+last_poll AS (
+  SELECT e.parliament_id, e.election_date, s.institute_id,
+         arg_max(s.survey_id, (s.survey_publish_date, s.survey_id)) AS survey_id
+  FROM (SELECT DISTINCT parliament_id, election_date FROM results) e
+  JOIN surveys s ON s.parliament_id = e.parliament_id AND s.survey_publish_date < e.election_date
+  GROUP BY ALL
+)
+SELECT l.institute_id, l.parliament_id, f.party_id, i.institute_name, count(*) AS elections,
+       avg(abs(f.survey_result_by_percent - r.percent)) AS mean_abs_error
+FROM last_poll l JOIN fact_surveys f USING (survey_id)
+JOIN results r ON r.parliament_id = l.parliament_id AND r.election_date = l.election_date AND r.party_id = f.party_id
+LEFT JOIN dim_institutes i ON i.institute_id = l.institute_id
+GROUP BY ALL"""
+)
+
+CLIENT_GROUPS = (
+    STAR_PRELUDE
+    + f""", named AS (
+  SELECT tasker_id, tasker_name,
+         nullif(lower(trim(regexp_replace(tasker_name, '{UNICODE_SPACE}+', ' ', 'g'))), '') AS name
+  FROM dim_taskers
+), grouped AS (
+  SELECT *, min(tasker_id) OVER (PARTITION BY coalesce(name, ''), CASE WHEN name IS NULL THEN tasker_id END) AS client_id
+  FROM named
+)
+SELECT g.client_id, max(CASE WHEN g.tasker_id = g.client_id THEN g.tasker_name END) AS client_name,
+       count(DISTINCT g.tasker_id) AS ids, count(DISTINCT f.survey_id) AS surveys,
+       max(f.survey_publish_date) AS last_publish_date
+FROM grouped g LEFT JOIN fact_surveys f ON f.tasker_id = g.tasker_id
+GROUP BY g.client_id"""
+)
+
 # Query name -> DuckDB statement of its result.
 BY_QUERY = {
     "survey_entries_latest": SURVEY_ENTRIES_LATEST,
@@ -604,4 +655,7 @@ BY_QUERY = {
     "current_standings": CURRENT_STANDINGS,
     "poll_of_polls_daily": POLL_OF_POLLS_DAILY,
     "top_parties_per_parliament": TOP_PARTIES_PER_PARLIAMENT,
+    "swing_since_election": SWING_SINCE_ELECTION,
+    "institute_accuracy": INSTITUTE_ACCURACY,
+    "client_groups": CLIENT_GROUPS,
 }

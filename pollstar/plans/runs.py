@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pollstar.operators.changes import store_history
 from pollstar.plans import jobs
+from pollstar.schemas import SURVEY_ENTRIES
 from pollstar.session import shared_folder
 from pollstar.sources import zones
-from pollstar.sources.entries import read_entry_tables
+from pollstar.sources.entries import read_entry_table, read_entry_tables
 
 
 def job_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -30,3 +32,10 @@ def job_transform(
     jobs.load(spark, read_entry_tables(spark, source_dir), z)
     jobs.transform(spark, z, serving_table)
     return zones.read_serving_table(spark, serving_table)
+
+
+def job_survey_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores every landed version of each poll result with its period of validity; returns the table."""
+    return store_history(
+        spark, read_entry_table(spark, source_dir, SURVEY_ENTRIES), shared_folder(spark, "survey-history")
+    )

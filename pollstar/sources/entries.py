@@ -21,3 +21,13 @@ def read_entry_table(spark: SparkSession, source_dir: str, name: str) -> DataFra
 def read_entry_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """All six entry tables, by table name."""
     return {name: read_entry_table(spark, source_dir, name) for name in ENTRY_TABLES}
+
+
+def read_parliament_seats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seats, threshold and seat method of each parliament."""
+    return spark.read.parquet(entry_table_path(source_dir, "parliament_seats"))
+
+
+def read_election_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vote shares of past elections; copies of a row count once."""
+    return spark.read.parquet(entry_table_path(source_dir, "election_results")).distinct()

@@ -70,7 +70,7 @@ def spark_rows(df: DataFrame) -> list[tuple]:
 
 def duckdb_rows(sql: str, source_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for t in ENTRY_TABLES:
+    for t in (*ENTRY_TABLES, "parliament_seats", "election_results"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]

@@ -16,6 +16,9 @@ CORE = [
     "fact_surveys",
     "enriched_surveys",
     "survey_result_by_party",
+    "swing_since_election",
+    "institute_accuracy",
+    "client_groups",
     "curated_rows",
 ]
 
