@@ -105,15 +105,20 @@ def poll_of_polls_daily(nested: DataFrame, max_age_days: int = 90) -> DataFrame:
 
 
 def top_parties(fact: DataFrame, parties: DataFrame, window_days: int = 90, k: int = 3) -> DataFrame:
-    """The ``k`` parties with the highest mean result over each parliament's last ``window_days``."""
+    """The ``k`` parties with the highest mean result over each parliament's last ``window_days``.
+
+    Ranks compare decimal means, which do not depend on the order in which rows are added up.
+    """
     last = fact.groupBy("parliament_id").agg(F.max("survey_publish_date").alias("_last_day"))
     recent = fact.join(last, "parliament_id").where(
         F.col("survey_publish_date") >= F.date_sub("_last_day", window_days - 1)
     )
     means = recent.groupBy("parliament_id", "party_id").agg(
-        F.avg("survey_result_by_percent").alias("avg_percent"), F.count(F.lit(1)).alias("surveys")
+        F.avg("survey_result_by_percent").alias("avg_percent"),
+        F.avg(F.col("survey_result_by_percent").try_cast("decimal(28,10)")).alias("_exact"),
+        F.count(F.lit(1)).alias("surveys"),
     )
-    w = Window.partitionBy("parliament_id").orderBy(F.col("avg_percent").desc(), F.col("party_id").asc())
+    w = Window.partitionBy("parliament_id").orderBy(F.col("_exact").desc(), F.col("party_id").asc())
     ranked = means.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
     return ranked.join(parties.select("party_id", "party_name"), "party_id", "left").select(
         "parliament_id", "rank", "party_id", "party_name", "avg_percent", "surveys"
@@ -121,15 +126,20 @@ def top_parties(fact: DataFrame, parties: DataFrame, window_days: int = 90, k: i
 
 
 def party_labels(parties: DataFrame) -> DataFrame:
-    """A column label per party: its shortcut, or ``party_<id>`` when blank; ids are added to repeated labels."""
+    """A column label per party: its shortcut, or ``party_<id>`` when blank.
+
+    Column names ignore case, so ids are added to labels that differ only in case, and
+    to labels that equal one of the report's own columns.
+    """
     base = F.when(
         F.coalesce(F.length(F.trim("party_shortcut")), F.lit(0)) > 0, F.trim("party_shortcut")
     ).otherwise(F.concat(F.lit("party_"), F.col("party_id").cast("string")))
     labelled = parties.select("party_id", base.alias("_label"))
-    repeats = F.count(F.lit(1)).over(Window.partitionBy("_label"))
+    column = F.lower("_label")
+    taken = (F.count(F.lit(1)).over(Window.partitionBy(column)) > 1) | column.isin("parliament_id", "as_of_date")
     return labelled.select(
         "party_id",
-        F.when(repeats > 1, F.concat("_label", F.lit("_"), F.col("party_id").cast("string")))
+        F.when(taken, F.concat("_label", F.lit("_"), F.col("party_id").cast("string")))
         .otherwise(F.col("_label"))
         .alias("label"),
     )

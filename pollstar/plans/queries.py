@@ -13,6 +13,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pollstar.functions.parsing import integer_text
 from pollstar.operators import activity, audits, changes, elections, facts, latest, standings, star, trends, validation
 from pollstar.operators.dimensions import client_groups as grouped_clients
 from pollstar.operators.dimensions import dimension
@@ -157,7 +158,7 @@ def join_parliaments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def serving_join_on(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The serving table from SQL over temporary views (``FULL JOIN ... ON``), as SQL readers write it."""
+    """The serving table from SQL over temporary views, for SQL readers."""
     from pollstar.plans import sql_views
 
     sql_views.register_star(
@@ -195,7 +196,8 @@ def curated_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def parliament_extract(spark: SparkSession, source_dir: str, parliament_id: int = 0) -> DataFrame:
     """One parliament's curated extract (the 16 enriched columns)."""
-    fact = _fact(spark, source_dir).where(F.col("parliament_id") == parliament_id)
+    entries = _latest(spark, source_dir).where(integer_text("Parliament_ID") == parliament_id)
+    fact = facts.fact_rows(facts.surveys_nested(entries))
     parliaments = dim_parliaments(spark, source_dir).where(F.col("parliament_id") == parliament_id)
     rows = star.curated_rows(fact, parliaments, dim_parties(spark, source_dir))
     return rows.drop("segment_id", "segment_name")

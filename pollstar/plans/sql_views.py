@@ -1,9 +1,9 @@
 """The serving query in SQL, over the star registered as temporary views.
 
-Teams that read the star through SQL can register the six tables as views and run
-the serving statement as written. Spark plans the two ``FULL JOIN ... ON`` as
-shuffle joins; :func:`pollstar.operators.star.enrich` gives the same rows with the
-fact never shuffled and is what the jobs use.
+Teams that read the star through SQL can register its tables as views and run the
+statement as written. Labels are looked up with left joins, and the parties and
+parliaments that no poll names follow as rows of their own. The fact is never
+shuffled on a dimension's id: only its distinct ids are compared with the dimensions.
 """
 
 from __future__ import annotations
@@ -11,12 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 SERVING_SQL = """
-SELECT {p}surveys.survey_result_by_percent, {p}surveys.survey_publish_date, {p}surveys.survey_start_date,
-       {p}surveys.survey_end_date, {p}surveys.total_surveyees, {p}parties.party_name, {p}parties.party_shortcut,
-       {p}parliaments.parliament_shortcut
+SELECT survey_result_by_percent, survey_publish_date, survey_start_date, survey_end_date, total_surveyees,
+       party_name, party_shortcut, parliament_shortcut
 FROM {p}surveys
-FULL JOIN {p}parties ON {p}surveys.party_id = {p}parties.party_id
-FULL JOIN {p}parliaments ON {p}surveys.parliament_id = {p}parliaments.parliament_id
+LEFT JOIN {p}parties USING (party_id)
+LEFT JOIN {p}parliaments USING (parliament_id)
+UNION ALL
+SELECT NULL, NULL, NULL, NULL, NULL, party_name, party_shortcut, NULL
+FROM {p}parties LEFT ANTI JOIN (SELECT DISTINCT party_id FROM {p}surveys) USING (party_id)
+UNION ALL
+SELECT NULL, NULL, NULL, NULL, NULL, NULL, NULL, parliament_shortcut
+FROM {p}parliaments LEFT ANTI JOIN (SELECT DISTINCT parliament_id FROM {p}surveys) USING (parliament_id)
 """
 
 
@@ -27,5 +32,5 @@ def register_star(tables: dict[str, DataFrame], prefix: str = "") -> None:
 
 
 def serving_by_sql(spark: SparkSession, prefix: str = "") -> DataFrame:
-    """The serving rows from the registered views: the fact full-joined to parties, then to parliaments."""
+    """The serving rows from the registered views: results with labels, then unpolled parties and parliaments."""
     return spark.sql(SERVING_SQL.format(p=prefix))

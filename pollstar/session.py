@@ -44,6 +44,8 @@ def checkpoint_folder(spark: SparkSession) -> str:
     if folder is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if folder is None:
+            if not sc.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="pollstar-checkpoints-")
         sc.setCheckpointDir(folder)
         folder = sc.getCheckpointDir()
