@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pollstar.operators.changes import store_history
-from pollstar.plans import jobs
+from pollstar.plans import jobs, outlook, queries
 from pollstar.schemas import SURVEY_ENTRIES
 from pollstar.session import shared_folder
 from pollstar.sources import zones
-from pollstar.sources.entries import read_entry_table, read_entry_tables
+from pollstar.sources.entries import read_entry_table, read_entry_tables, read_parliament_seats
 
 
 def job_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -39,3 +39,15 @@ def job_survey_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return store_history(
         spark, read_entry_table(spark, source_dir, SURVEY_ENTRIES), shared_folder(spark, "survey-history")
     )
+
+
+def job_outlook_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publishes an election outlook per parliament; returns a summary of the reports read back."""
+    folder = shared_folder(spark, "outlook")
+    outlook.publish_outlooks(
+        queries.seat_projection(spark, source_dir),
+        read_parliament_seats(spark, source_dir),
+        queries.dim_parliaments(spark, source_dir),
+        folder,
+    )
+    return outlook.outlook_summary(outlook.read_outlooks(spark, folder))
