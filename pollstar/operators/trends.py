@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -141,3 +143,39 @@ def house_effect(fact: DataFrame, institutes: DataFrame) -> DataFrame:
     return effects.join(institutes, "institute_id", "left").select(
         "institute_id", "parliament_id", "party_id", "institute_name", "results", "house_effect"
     )
+
+
+def house_adjusted_trend(fact: DataFrame, shrinkage: float = 1.0) -> DataFrame:
+    """Monthly level of each party per parliament, cleaned of the institutes' lasting tendencies.
+
+    A result is taken as the level of its month plus an effect of its institute. Levels and
+    effects minimise the squared errors plus ``shrinkage`` (above 0) times the squared
+    effects, so an institute with few polls is moved little. Results are first reduced to
+    one count and sum per month and institute; one party's task then holds at most months
+    times institutes rows, however many polls there are.
+    """
+    if shrinkage <= 0:
+        raise ValueError("shrinkage must be above 0")
+    cells = fact.groupBy(
+        "parliament_id", "party_id", F.trunc("survey_publish_date", "month").alias("month"), "institute_id"
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum("survey_result_by_percent").alias("total"))
+
+    def levels(party: pd.DataFrame) -> pd.DataFrame:
+        institute, institutes = pd.factorize(party["institute_id"], use_na_sentinel=False)
+        party = party.assign(institute=institute)
+        # With every month at its best level for given effects, only the effects are unknown.
+        left = shrinkage * np.eye(len(institutes))
+        right = np.zeros(len(institutes))
+        months = [(month, *(g[c].to_numpy() for c in ("institute", "n", "total"))) for month, g in party.groupby("month")]
+        for _, i, n, total in months:
+            left[i, i] += n
+            left[np.ix_(i, i)] -= np.outer(n, n) / n.sum()
+            right[i] += total - n * (total.sum() / n.sum())
+        effects = np.linalg.solve(left, right)
+        rows = [(month, n.sum(), (total.sum() - n @ effects[i]) / n.sum()) for month, i, n, total in months]
+        out = pd.DataFrame(rows, columns=["month", "results", "adjusted_percent"])
+        return out.assign(parliament_id=party["parliament_id"].iloc[0], party_id=party["party_id"].iloc[0])
+
+    return cells.groupBy("parliament_id", "party_id").applyInPandas(
+        levels, "parliament_id bigint, party_id bigint, month date, results bigint, adjusted_percent double"
+    )

@@ -357,6 +357,11 @@ def institute_house_effect(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.house_effect(_fact(spark, source_dir), _dim(spark, source_dir, "institutes"))
 
 
+def house_adjusted_trend(spark: SparkSession, source_dir: str, shrinkage: float = 1.0) -> DataFrame:
+    """Monthly trend of each party, cleaned of the institutes' lasting tendencies."""
+    return trends.house_adjusted_trend(_fact(spark, source_dir), shrinkage)
+
+
 def latest_poll_per_institute(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each institute's most recent poll per parliament, with its results."""
     return standings.latest_poll_results(_nested(spark, source_dir))
