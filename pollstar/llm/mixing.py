@@ -21,14 +21,15 @@ from pollstar.llm.storage import free_name, stored
 
 LABELLED_ROWS = 20_000
 BUCKETS = 1 << 13
-EVIDENCE_WORDS = 100
+EVIDENCE_WORDS = 1000
+CHANCE = 5.0
 STEPS = 60
 ENOUGH = 1e-4
 
 
 def word_buckets(text: Column) -> Column:
-    """The hashed lower-case words of a text; none for null."""
-    words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), "")
+    """The hashed lower-case words of a text, without marks that end them; none for null."""
+    words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[.,;:!?]*\s+"), "")
     return F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(BUCKETS)).cast("int"))
 
 
@@ -36,35 +37,53 @@ def _constant(values: list, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), kind)
 
 
+def word_shares(counts: dict[str, list[int]]) -> dict[str, list[float]]:
+    """Logarithms of each word bucket's share in each domain, from its counts.
+
+    A count that lies within :data:`CHANCE` standard deviations of what the bucket's share in all
+    domains leads to expect says nothing about the domain, and the expected count stands for it.
+    Without this, the many ordinary words of a text outweigh the few that tell.
+    """
+    everywhere = [1 + sum(x) for x in zip(*counts.values(), strict=True)]
+    total = sum(everywhere)
+    shares = {}
+    for domain, found in counts.items():
+        size = sum(found) + 1
+        expected = [size * x / total for x in everywhere]
+        told = [max(n, 0.5) if abs(n - e) > CHANCE * math.sqrt(e + 1) else e for n, e in zip(found, expected, strict=True)]
+        whole = sum(told)
+        shares[domain] = [math.log(x / whole) for x in told]
+    return shares
+
+
 def train(documents: DataFrame, labelled: DataFrame, domains: list[str]) -> dict[str, tuple[Column, Column]]:
     """For each domain: logarithms of its share of documents, and of each word bucket's share in it.
 
     Of ``labelled`` (doc_id, domain), at most :data:`LABELLED_ROWS` rows are used, picked by
-    a hash of the id; rows with other domains are left out. Counts start at one, so a domain
-    without rows has even shares.
+    a hash of the id; rows with other domains are left out, and rows without a document count for
+    nothing. A domain without any has the word shares of all domains together.
     """
     some = labelled.where(F.col("domain").isin(domains)).select(F.col("doc_id").alias("labelled_id"), "domain")
     some = stored(some.orderBy(F.xxhash64("labelled_id"), "labelled_id", "domain").limit(LABELLED_ROWS), "labelled")
     joined = documents.select("doc_id", "text").join(some, F.col("doc_id") == F.col("labelled_id"))
     # At most one row for each domain and bucket.
     counts = joined.select("domain", F.explode(word_buckets(F.col("text"))).alias("bucket")).groupBy("domain", "bucket").count().collect()
-    sizes = dict(some.groupBy("domain").count().collect())
-    found = {d: [1] * BUCKETS for d in domains}
+    sizes = dict(joined.groupBy("domain").count().collect())
+    found = {d: [0] * BUCKETS for d in domains}
     for domain, bucket, n in counts:
         found[domain][bucket] += n
-    words = {d: math.log(sum(x)) for d, x in found.items()}
     total = sum(sizes.values()) + len(domains)
     return {
-        d: (F.lit(math.log((sizes.get(d, 0) + 1) / total)), _constant([round(math.log(n) - words[d], 4) for n in x], "array<double>"))
-        for d, x in found.items()
+        d: (F.lit(math.log((sizes.get(d, 0) + 1) / total)), _constant([round(x, 6) for x in shares], "array<double>"))
+        for d, shares in word_shares(found).items()
     }
 
 
 def with_membership(documents: DataFrame, model: dict[str, tuple[Column, Column]], name: str) -> DataFrame:
     """``documents`` with a struct ``name``: ``n_words`` and ``domains``, one probability each, to the percent.
 
-    The words of a long text count as :data:`EVIDENCE_WORDS` words in all; else the
-    probabilities of long texts would all be 0 or 1.
+    The words of a longer text count as :data:`EVIDENCE_WORDS` words in all, so that length alone
+    makes no text certain.
     """
     buckets, scores = free_name(documents, f"{name}_buckets"), free_name(documents, f"{name}_scores")
     n = F.size(buckets)
@@ -97,12 +116,17 @@ def _rate(steps: list[dict], membership: Column, most: float) -> Column:
     return F.aggregate(_constant(steps, "array<struct<gradient:array<double>,momentum:double>>"), start, step, lambda a: a["ahead"])
 
 
-def fitted_rate(members: DataFrame, name: str, targets: dict[str, float], budget: float | None = None, most: float = 1e9) -> Column:
+def fitted_rate(
+    members: DataFrame, name: str, targets: dict[str, float], budget: float | None = None, repeats: bool = True
+) -> Column:
     """The rate of each row of ``members``, which holds the struct ``name`` of :func:`with_membership`.
 
     ``targets`` are the domains' shares, ``budget`` the words wanted in all. By default that is
-    the most that no domain with a target has to repeat words for. No rate exceeds ``most``.
+    the most that no domain with a target has to repeat words for. Without ``repeats``, no rate
+    exceeds 1, and the default budget uses up the domain with the largest share (of equal ones, the
+    scarcest): another scarce domain falls short of its share instead of thinning all others.
     """
+    most = 1e9 if repeats else 1.0
     alike = stored(members.groupBy(F.col(f"{name}.domains").alias("domains")).agg(F.sum(f"{name}.n_words").cast("double").alias("n")), "memberships")
 
     def totals(rate: Column) -> list[float]:
@@ -114,11 +138,13 @@ def fitted_rate(members: DataFrame, name: str, targets: dict[str, float], budget
     words = sum(present)
     if not words:
         return F.lit(1.0)
-    wanted = budget if budget is not None else min(n / s for n, s in zip(present, shares, strict=True) if s and n)
+    if budget is None:
+        usable = [(s, n / s) for n, s in zip(present, shares, strict=True) if s and n]
+        budget = min(n for _, n in usable) if repeats else -max((s, -n) for s, n in usable)[1]
     steps: list[dict] = []
     now = present
     for k in range(STEPS):
-        gradient = [(a - wanted * s) / words for a, s in zip(now, shares, strict=True)]
+        gradient = [(a - budget * s) / words for a, s in zip(now, shares, strict=True)]
         if max(map(abs, gradient)) < ENOUGH:
             break
         steps.append({"gradient": gradient, "momentum": k / (k + 3)})
@@ -141,14 +167,15 @@ def document_rates(documents: DataFrame, labelled: DataFrame, targets: dict[str,
 
 
 def mixed_documents(documents: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
-    """A selection of ``documents`` that meets ``targets`` without repeating any, with its own columns.
+    """``documents`` without what exceeds ``targets``, none of them repeated, with their own columns.
 
-    Rates stay at 1 or below; a document is kept if a hash of its id and text, as a number from 0 to 1,
+    The domain with the largest target stays whole, and the others are thinned to their shares
+    beside it; one that has less than its share stays whole too. A document is kept if a hash of its id and text, as a number from 0 to 1,
     lies below its rate.
     """
     name = free_name(documents, "mixing_membership")
     model = train(documents, labelled, list(targets))
     members = stored(with_membership(documents.select("text"), model, name).drop("text"), "membership")
-    rate = fitted_rate(members, name, targets, most=1.0)
+    rate = fitted_rate(members, name, targets, repeats=False)
     chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) / float(1 << 20)
     return keep_rows(with_membership(documents, model, name), chance < rate, documents.columns)

@@ -1,10 +1,12 @@
 """Fitted rates: totals that meet their targets, and the least squares solution by numpy where they can't."""
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pollstar.llm.mixing import document_rates, fitted_rate, mixed_documents
+from pollstar.llm.mixing import document_rates, fitted_rate, mixed_documents, word_shares
 
 TARGETS = {"news": 0.5, "chat": 0.5}
 
@@ -55,3 +57,18 @@ def test_selection_repeats_nothing_and_keeps_columns(corpus):
     assert len({x for x in ids if x >= 1000}) > 55 and 15 < len([x for x in ids if x < 1000]) < 110
     assert mixed_documents(documents.limit(0), labelled, TARGETS).count() == 0
     assert mixed_documents(documents, labelled.limit(0), TARGETS).count() > 0
+
+
+def test_a_domain_almost_absent_does_not_thin_the_others(spark):
+    members = [(0.99, 0.01, 100)] * 50 + [(0.02, 0.98, 100)] * 50
+    rows = [((n, [a, 0.0, b]),) for a, b, n in members] + [((1, [0.0, 1.0, 0.0]),)]
+    frame = spark.createDataFrame(rows, "m struct<n_words:long,domains:array<double>>")
+    rates = [r[0] for r in frame.select(fitted_rate(frame, "m", {"x": 0.9, "y": 0.05, "z": 0.05}, repeats=False)).collect()]
+    assert min(rates[:50]) > 0.99 and max(rates[50:100]) < 0.15 and rates[100] > 0.99
+
+
+def test_only_telling_words_differ_between_domains():
+    shares = word_shares({"x": [1000, 990, 0], "y": [100, 105, 60]})
+    ratios = [b - a for a, b in zip(shares["x"], shares["y"], strict=True)]
+    assert ratios[2] > 3 and abs(ratios[0] - ratios[1]) < 1e-9
+    assert all(abs(sum(math.exp(v) for v in x) - 1) < 1e-9 for x in shares.values())
