@@ -4,8 +4,12 @@ A small network predicts each word from two words on either side. The sum of the
 conditional log-probabilities, a pseudo-likelihood, scores a document: natural text scores
 high, word salad low.
 
-The vocabulary holds the most frequent words by counts over the whole corpus; all others are
-one word. Every partition trains the network on masked words of all its texts, from the
+The network's vocabulary holds the most frequent words by counts over the whole corpus; all
+others are one word to it. Which of them stands there is charged apart, by how often the corpus
+holds it elsewhere and by its spelling, so that random strings score low: a word's own occurrence
+doesn't vouch for it. Counts of common words are looked up, those of all others joined.
+
+Every partition trains the network on masked words of all its texts, from the
 same start, and the networks are averaged, weighted by what they saw. A word is predicted in two
 steps, its class and its place in the class, which needs 128 outputs instead of 4096.
 """
@@ -13,6 +17,7 @@ steps, its class and its place in the class, which needs 128 outputs instead of
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -30,6 +35,8 @@ MASKED = 0.15
 BATCH = 2048
 RATE = 0.05
 HELD_WORDS = 1 << 20
+COMMON_WORDS = 1 << 18  # counts that every task holds
+SPELLINGS = 1 << 21  # a byte, the one before it, and five bits of the one before that
 
 SHAPES = {
     "words": (WORDS + 1, WIDTH), "hidden": (2 * SIDE * WIDTH, HIDDEN), "hidden_bias": (HIDDEN,), "class": (HIDDEN, CLASSES),
@@ -54,20 +61,58 @@ def start(counts: np.ndarray) -> np.ndarray:
     return values
 
 
-def numbered(texts: pa.Array, vocabulary: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word numbers of all texts with marks between them, the places of the words, and where each text's begin."""
-    data, bounds = text_bytes(texts)
-    data = LOWER[data]
-    starts, ends, first = word_spans(data, bounds, NOT_SPACE)
-    hashes = word_hashes(data, starts, ends)
-    places = np.arange(len(hashes)) + SIDE * (1 + np.repeat(np.arange(len(texts)), np.diff(first)))
-    line = np.full(len(hashes) + SIDE * (len(texts) + 1), WORDS)
-    if len(vocabulary):
-        at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
-        line[places] = np.where(vocabulary[at] == hashes, numbers[at], 0)
-    else:
-        line[places] = 0
-    return line, places, first
+class Words:
+    """The words of some texts: ``hashes``, and ``first``, where each text's begin."""
+
+    def __init__(self, texts: pa.Array):
+        data, bounds = text_bytes(texts)
+        self.data = LOWER[data]
+        self.starts, self.ends, self.first = word_spans(self.data, bounds, NOT_SPACE)
+        self.hashes = word_hashes(self.data, self.starts, self.ends)
+
+    def numbered(self, vocabulary: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Word numbers of all texts with marks between them, and the places of the words."""
+        n = len(self.first) - 1
+        places = np.arange(len(self.hashes)) + SIDE * (1 + np.repeat(np.arange(n), np.diff(self.first)))
+        line = np.full(len(self.hashes) + SIDE * (n + 1), WORDS)
+        line[places] = looked_up(self.hashes, vocabulary, numbers)
+        return line, places
+
+    def spelled(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each byte of the chosen words with the two before it, as one number, and where each word's begin.
+
+        A space stands before and after each word.
+        """
+        starts = self.starts[chosen]
+        lengths = self.ends[chosen] - starts + 1
+        first = np.cumsum(lengths) - lengths
+        at = np.arange(lengths.sum()) + np.repeat(starts - first, lengths)
+        own = np.append(self.data, np.uint8(32))[at].astype(np.int32)
+        own[first + lengths - 1] = 32
+        before = np.concatenate(([32], own[:-1])).astype(np.int32)[: len(own)]
+        earlier = np.concatenate(([32], before[:-1])).astype(np.int32)[: len(own)]
+        earlier[first] = 32
+        return (earlier & 31) << 16 | before << 8 | own, first
+
+
+def looked_up(hashes: np.ndarray, known: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The value of each hash by the ascending ``known`` ones, 0 for others."""
+    if not len(known):
+        return np.zeros(len(hashes), np.int64)
+    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    return np.where(known[at] == hashes, values[at], 0)
+
+
+def spelling_costs(counts: np.ndarray) -> np.ndarray:
+    """The log-probability of each byte after the two before it; rare contexts lean on shorter ones."""
+    both = counts.reshape(32, 256, 256)
+    one = both.sum(axis=0)
+    none = (one.sum(axis=0) + 1) / (one.sum() + 256)
+    one = (one + 8 * none) / (one.sum(axis=1, keepdims=True) + 8)
+    costs = both.astype(np.float32)
+    costs += 8 * one.astype(np.float32)
+    costs /= both.sum(axis=2, keepdims=True).astype(np.float32) + 8
+    return np.log(costs, out=costs).reshape(-1)
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -138,6 +183,21 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield rows()
 
 
+def _spellings(model):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, numbers, _ = model.value
+        counts = np.zeros(SPELLINGS, np.int64)
+        for batch in batches:
+            for piece in pieces(batch):
+                words = Words(piece["text"])
+                codes, _ = words.spelled(looked_up(words.hashes, vocabulary, numbers) == 0)
+                counts += np.bincount(codes, minlength=SPELLINGS)
+        seen = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(counts[seen])], names=["code", "n"])
+
+    return run
+
+
 def _averaged(networks: DataFrame, *by: str) -> DataFrame:
     """The mean of each part of the networks, weighted by ``n``, over all rows with equal ``by``."""
 
@@ -150,18 +210,33 @@ def _averaged(networks: DataFrame, *by: str) -> DataFrame:
     return networks.groupBy(*by).applyInPandas(mean, "part int, shard int, n long, value binary")
 
 
-def train(documents: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The vocabulary's word hashes in ascending order, their numbers, and the network."""
+class Model(NamedTuple):
+    vocabulary: np.ndarray  # word hashes, ascending
+    numbers: np.ndarray
+    network: np.ndarray
+    spelling: np.ndarray
+    common: np.ndarray  # hashes of common words outside the vocabulary, ascending
+    common_counts: np.ndarray
+    unknown: int  # words outside the vocabulary, and distinct ones
+    unknown_distinct: int
+
+
+def train(documents: DataFrame) -> tuple[Model, DataFrame]:
+    """The model, and (word, n) of the words that are neither in its vocabulary nor common."""
     spark = documents.sparkSession
     texts = documents.select("text")
-    counts = texts.mapInArrow(_count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counts = stored(texts.mapInArrow(_count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     top = counts.orderBy(F.desc("n"), "word").limit(WORDS - 1).toPandas()
     words = top["word"].to_numpy(np.int64).view(np.uint64)
+    # One row for each count that occurs.
+    sizes = counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).toPandas()
+    n_unknown = int((sizes["n"] * sizes["words"]).sum() - top["n"].sum())
     frequency = np.zeros(WORDS)
     frequency[1 : len(top) + 1] = top["n"]
-    frequency[0] = frequency.sum() / 2
+    frequency[0] = n_unknown
     order = np.argsort(words)
-    model = spark.sparkContext.broadcast((words[order], order + 1, start(frequency)))
+    vocabulary, numbers = words[order], order + 1
+    model = spark.sparkContext.broadcast((vocabulary, numbers, start(frequency)))
 
     def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, numbers, values = model.value
@@ -169,7 +244,7 @@ def train(documents: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         rng = np.random.default_rng(3)
         for batch in batches:
             for piece in pieces(batch):
-                line, places, _ = numbered(piece["text"], vocabulary, numbers)
+                line, places = Words(piece["text"]).numbered(vocabulary, numbers)
                 masked = rng.permutation(places[rng.random(len(places)) < MASKED])
                 n += len(masked)
                 for at in range(0, len(masked), BATCH):
@@ -185,7 +260,20 @@ def train(documents: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     networks = stored(texts.mapInArrow(fit, "part int, shard int, n long, value binary"), "networks")
     mean = _averaged(_averaged(networks, "part", "shard"), "part").orderBy("part").toPandas()
     values = np.frombuffer(b"".join(mean["value"]), np.float32) if len(mean) else model.value[2]
-    return words[order], order + 1, values
+
+    spelling = np.zeros(SPELLINGS, np.int64)
+    seen = texts.mapInArrow(_spellings(model), "code int, n long").groupBy("code").agg(F.sum("n").alias("n")).toPandas()
+    spelling[seen["code"]] = seen["n"]
+
+    least = int(sizes["n"][sizes["words"].cumsum() <= COMMON_WORDS].min()) if len(sizes) and sizes["words"][0] <= COMMON_WORDS else None
+    common = counts.where(F.col("n") >= least if least else F.lit(False)).toPandas()
+    hashes = common["word"].to_numpy(np.int64).view(np.uint64)
+    by_hash = np.argsort(hashes)
+    rare = counts.where(F.col("n") < least) if least else counts
+    return Model(
+        vocabulary, numbers, values, spelling_costs(spelling), hashes[by_hash], common["n"].to_numpy(np.int64)[by_hash],
+        n_unknown, int(sizes["words"].sum()) - len(top),
+    ), rare
 
 
 def document_scores(documents: DataFrame) -> DataFrame:
@@ -193,17 +281,46 @@ def document_scores(documents: DataFrame) -> DataFrame:
 
     A text without words has the sum 0 and no mean. Repeated rows get equal scores.
     """
-    model = documents.sparkSession.sparkContext.broadcast(train(documents))
+    trained, rare = train(documents)
+    model = documents.sparkSession.sparkContext.broadcast(trained)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, numbers, values = model.value
-        own = parts(values)
+        own = parts(model.value.network)
         for batch in batches:
             for piece in pieces(batch):
-                line, places, first = numbered(piece["text"], vocabulary, numbers)
-                likely = [predict(own, line, places[at : at + BATCH])[0] for at in range(0, len(places), BATCH)]
-                total = np.concatenate(([0.0], np.cumsum(np.concatenate([*likely, np.zeros(0)]), dtype=np.float64)))[first]
-                yield pa.RecordBatch.from_arrays([piece["doc_id"], pa.array(np.diff(first)), pa.array(np.diff(total))], names=["doc_id", "n_words", "log_probability"])
-
-    rows = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, n_words long, log_probability double")
+                yield _scored(piece, model.value, own)
+
+    schema = "doc_id long, n_words long, log_probability double, rare array<struct<word: long, spelling: double>>"
+    scored = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, schema)
+    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
+    # Of a word's probability among the unknown ones, see _scored.
+    chance = F.when(F.col("n") == 1, F.col("spelling")).otherwise(F.log(F.col("n") - 1 + F.exp("spelling")))
+    rest = scored.select("row", F.inline("rare")).join(rare, "word").groupBy("row").agg(F.sum(chance).alias("rest"))
+    rows = scored.join(rest, "row", "left").select("doc_id", "n_words", (F.col("log_probability") + F.coalesce("rest", F.lit(0.0))).alias("log_probability"))
     return rows.withColumn("mean_log_probability", F.when(F.col("n_words") > 0, F.col("log_probability") / F.col("n_words")))
+
+
+def _scored(piece: pa.RecordBatch, model: Model, own: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """Scores of the piece's texts, but for the counts of their ``rare`` words.
+
+    An unknown word that occurs n times has the share (n - 1 + d * s) / u of all u unknown words,
+    where d of them are distinct and s is the probability of its spelling. ``spelling`` is log(d * s).
+    """
+    words = Words(piece["text"])
+    line, places = words.numbered(model.vocabulary, model.numbers)
+    likely = np.concatenate([*(predict(own, line, places[at : at + BATCH])[0] for at in range(0, len(places), BATCH)), np.zeros(0)])
+    unknown = np.flatnonzero(line[places] == 0)
+    rare, spelling = unknown, np.zeros(0)
+    if len(unknown):
+        codes, first = words.spelled(unknown)
+        spelling = np.add.reduceat(model.spelling[codes], first, dtype=np.float64) + np.log(model.unknown_distinct)
+        n = looked_up(words.hashes[unknown], model.common, model.common_counts)
+        others = np.log(np.maximum(n - 1, 1))
+        likely[unknown] += np.where(n > 1, np.logaddexp(others, spelling), np.where(n == 1, spelling, 0)) - np.log(model.unknown)
+        rare, spelling = unknown[n == 0], spelling[n == 0]
+    total = np.concatenate(([0.0], np.cumsum(likely, dtype=np.float64)))[words.first]
+    pairs = pa.StructArray.from_arrays([pa.array(words.hashes[rare].view(np.int64)), pa.array(spelling)], names=["word", "spelling"])
+    lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, words.first), pa.int32()), pairs)
+    return pa.RecordBatch.from_arrays(
+        [piece["doc_id"], pa.array(np.diff(words.first)), pa.array(np.diff(total)), lists], names=["doc_id", "n_words", "log_probability", "rare"]
+    )

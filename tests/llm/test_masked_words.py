@@ -43,3 +43,21 @@ def test_natural_text_beats_shuffled_words(spark):
     assert result.count() == len(rows) and scores[2000] is None and scores[2001] is None
     assert min(scores[k] for k in range(20)) > max(scores[1000 + k] for k in range(20)) + 0.5
     assert m.document_scores(documents.limit(0)).count() == 0
+
+
+def test_random_strings_score_below_prose(spark, monkeypatch):
+    rng = random.Random(6)
+    syllables = ["ber", "lin", "ton", "mar", "sel", "vik", "dor", "gen", "hal", "ost", "ram", "nes", "wick", "field", "ford", "ham", "by", "ley"]
+    names = sorted({"".join(rng.choices(syllables, k=3)) for _ in range(9000)})
+    # Shouted strings of random letters, made up for this test.
+    junk = [" ".join("".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ", k=8)) for _ in range(60)) for _ in range(20)]
+    prose = [" ".join(f"the road from {rng.choice(names)} to {rng.choice(names)} is long ." for _ in range(20)) for _ in range(600)]
+    documents = spark.createDataFrame(list(enumerate(junk + prose)), "doc_id long, text string").repartition(2)
+    found = []
+    for common in (m.COMMON_WORDS, 2000, 0):  # counts looked up, some of them joined, all joined
+        monkeypatch.setattr(m, "COMMON_WORDS", common)
+        scores = {r["doc_id"]: r["mean_log_probability"] for r in m.document_scores(documents).collect()}
+        assert len(scores) == len(junk + prose)
+        assert max(scores[k] for k in range(20)) < min(scores[k] for k in range(20, 620)) - 5
+        found.append([scores[k] for k in range(620)])
+    assert np.allclose(found[0], found[1]) and np.allclose(found[0], found[2])
