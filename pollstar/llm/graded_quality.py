@@ -103,7 +103,12 @@ def document_grades(documents: DataFrame, ratings: DataFrame, n_grades: int) ->
     A null or empty text has no words and gets what the thresholds alone say. Repeated rows
     get equal grades; without ratings all documents get the same.
     """
-    model = documents.sparkSession.sparkContext.broadcast(train(documents, ratings, n_grades))
+    return graded(documents, train(documents, ratings, n_grades))
+
+
+def graded(documents: DataFrame, trained: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """The grades of :func:`document_grades` by a model trained before, maybe on other documents."""
+    model = documents.sparkSession.sparkContext.broadcast(trained)
 
     def grade(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, thresholds = model.value

@@ -11,6 +11,7 @@ from pollstar.llm import (
     masked_words,
     mixing,
     near_duplicates,
+    page_text,
     quality_rules,
     repeated_text,
     token_files,
@@ -57,10 +58,17 @@ def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.document_rates(table(spark, folder, "documents"), labelled_domains(spark, folder), DOMAIN_SHARES)
 
 
+def page_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """(page_id, bad) of every page with text, judged by what labelled documents of low quality or toxic ones read like."""
+    ratings = table(spark, folder, "labels").selectExpr("doc_id", "cast(not (quality = 0 or toxic = 1) as int) as grade")
+    model = graded_quality.train(table(spark, folder, "documents"), ratings, 2)
+    texts = page_text.page_texts(table(spark, folder, "pages")).where("text <> ''")
+    return graded_quality.graded(texts, model).selectExpr("doc_id as page_id", "not kept as bad")
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's address and verdict, by rules and the reputation of its host."""
-    outcomes = table(spark, folder, "labels").selectExpr("doc_id as page_id", "quality = 0 or toxic = 1 as bad")
-    return host_reputation.judged_urls(table(spark, folder, "pages"), outcomes, URL_RULES)
+    return host_reputation.judged_urls(table(spark, folder, "pages"), page_outcomes(spark, folder), URL_RULES)
 
 
 def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
