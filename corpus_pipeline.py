@@ -16,6 +16,9 @@ from pollstar.llm.queries import DOMAIN_SHARES, labelled_domains, table
 from pollstar.llm.storage import stored
 from pollstar.llm.token_files import encoded_documents
 
+# Shared shingles from which two documents are near duplicates.
+NEAR_PERCENT = 80
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the quality rules reject."""
@@ -24,7 +27,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near duplicates."""
-    return without_near_duplicates(docs)
+    return without_near_duplicates(docs, NEAR_PERCENT)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

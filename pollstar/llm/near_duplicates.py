@@ -19,6 +19,7 @@ two blocks in memory and reports only enough links to connect what is connected.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -31,13 +32,20 @@ from pollstar.llm.storage import free_name, stored
 from pollstar.llm.texts import LOWER, NOT_SPACE, mixed, pieces, run_hashes, text_bytes, word_hashes, word_spans
 
 SHINGLE_WORDS = 5
-BANDS, ROWS = 40, 8  # at similarity 0.85, all bands miss with probability 3e-6
 PERCENT = 85
+HASHES = 400  # at most, for all bands together
+MISSED = 3.1e-6  # probability that no band finds a link at the bound
 BLOCK = 512
 
 _random = np.random.default_rng(5)
-_FACTORS = _random.integers(1, 1 << 32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
-_SHIFTS = _random.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32)
+_FACTORS = _random.integers(1, 1 << 32, HASHES, dtype=np.uint32) | np.uint32(1)
+_SHIFTS = _random.integers(0, 1 << 32, HASHES, dtype=np.uint32)
+
+
+def bands_and_rows(percent: int) -> tuple[int, int]:
+    """How many bands of how many minima find links of this similarity; of all choices, the one with the longest bands."""
+    shapes = [(int(np.ceil(np.log(MISSED) / np.log1p(-min(percent / 100, 0.99) ** rows))), rows) for rows in range(1, 17)]
+    return max((x for x in shapes if x[0] * x[1] <= HASHES), key=lambda x: x[1])
 
 
 def shingle_sets(texts: pa.Array, words: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -57,20 +65,20 @@ def shingle_sets(texts: pa.Array, words: int = SHINGLE_WORDS) -> list[np.ndarray
     return out
 
 
-def signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """Minima of every universal hash function over each set, none of which is empty."""
+def signatures(sets: list[np.ndarray], n: int) -> np.ndarray:
+    """Minima of ``n`` universal hash functions over each set, none of which is empty."""
     flat = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
     first = np.cumsum([0, *(len(x) for x in sets[:-1])])
-    out = np.empty((len(sets), len(_FACTORS)), np.uint32)
+    out = np.empty((len(sets), n), np.uint32)
     values = np.empty_like(flat)
-    for k, (factor, shift) in enumerate(zip(_FACTORS, _SHIFTS, strict=True)):
+    for k, (factor, shift) in enumerate(zip(_FACTORS[:n], _SHIFTS[:n], strict=True)):
         np.multiply(flat, factor, out=values)
         values += shift
         out[:, k] = np.minimum.reduceat(values, first)
     return out
 
 
-def _sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sign(n_bands: int, n_rows: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in pieces(batch):
             sets = shingle_sets(piece["text"])
@@ -80,12 +88,12 @@ def _sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bits: list = [None] * len(sets)
             if full:
                 chosen = [sets[k] for k in full]
-                minima = signatures(chosen)
-                keys = minima.astype(np.uint64).reshape(len(full), BANDS, ROWS)
-                hashed = np.zeros((len(full), BANDS), np.uint64)
-                for row in range(ROWS):
+                minima = signatures(chosen, n_bands * n_rows)
+                keys = minima.astype(np.uint64).reshape(len(full), n_bands, n_rows)
+                hashed = np.zeros((len(full), n_bands), np.uint64)
+                for row in range(n_rows):
                     hashed = mixed(hashed ^ keys[:, :, row])
-                hashed = mixed(hashed + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+                hashed = mixed(hashed + np.arange(n_bands, dtype=np.uint64)).view(np.int64)
                 low = (minima & np.uint32(0xFF)).astype(np.uint8)
                 for at, k in enumerate(full):
                     digest[k] = sets[k].sum(), mixed(sets[k]).sum()
@@ -116,16 +124,16 @@ def _forest(close: np.ndarray, left: np.ndarray, right: np.ndarray) -> list[tupl
     return links
 
 
-def _alike(left: list[bytes], right: list[bytes]) -> np.ndarray:
+def _alike(percent: int, left: list[bytes], right: list[bytes]) -> np.ndarray:
     """Pairs whose signatures agree as often as linked documents' do, less six standard deviations."""
-    n = BANDS * ROWS
-    share = PERCENT / 100
+    n = int(np.prod(bands_and_rows(percent)))
+    share = percent / 100
     least = n * (share - 6 * (share * (1 - share) / n) ** 0.5)
     a, b = (np.frombuffer(b"".join(x), np.uint8).reshape(-1, n) for x in (left, right))
     return np.stack([(row == b).sum(axis=1) >= least for row in a])
 
 
-def _linked(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+def _linked(percent: int, left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """Pairs whose whole sets reach the similarity, from a product of membership matrices."""
     sizes = [np.array([len(x) for x in sets]) for sets in (left, right)]
     everywhere = np.intersect1d(np.concatenate(left), np.concatenate(right))
@@ -137,7 +145,7 @@ def _linked(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
             for k, x in enumerate(own):
                 matrix[k, x[np.searchsorted(x, at) : np.searchsorted(x, at + 4096)] - at] = 1
         common += (a @ b.T).astype(np.int64)
-    return 100 * common >= PERCENT * (sizes[0][:, None] + sizes[1][None, :] - common)
+    return 100 * common >= percent * (sizes[0][:, None] + sizes[1][None, :] - common)
 
 
 def _compared(members: DataFrame, compare: Callable) -> DataFrame:
@@ -162,8 +170,8 @@ def _compared(members: DataFrame, compare: Callable) -> DataFrame:
     return work.groupBy("group", "i", "j").applyInPandas(run, "a long, b long")
 
 
-def _compare_sets(left: list[bytes], right: list[bytes]) -> np.ndarray:
-    return _linked(*([np.frombuffer(x, np.uint64) for x in values] for values in (left, right)))
+def _compare_sets(percent: int, left: list[bytes], right: list[bytes]) -> np.ndarray:
+    return _linked(percent, *([np.frombuffer(x, np.uint64) for x in values] for values in (left, right)))
 
 
 def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,15 +181,16 @@ def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([piece["group"], piece["id"], sets], names=["group", "id", "value"])
 
 
-def near_duplicate_components(documents: DataFrame) -> DataFrame:
+def near_duplicate_components(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``documents`` (doc_id, text).
 
+    Documents are linked from a similarity of ``percent`` on.
     The component is the smallest doc_id that links reach. A null or empty text has no
     shingles and is linked with nothing. Rows that share a doc_id are one document in
     every component that any of them is in. A row without doc_id has no component.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = stored(documents.mapInArrow(_sign, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, signature binary"), "signatures")
+    signed = stored(documents.mapInArrow(partial(_sign, *bands_and_rows(percent)), "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, signature binary"), "signatures")
     full = signed.where("n_shingles > 0 and doc_id is not null")
     keys = ["set_a", "set_b", "n_shingles"]
     equal = full.groupBy(*keys).agg(F.min("doc_id").alias("id"))
@@ -195,10 +204,10 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     groups = components(ties)
 
     signs = groups.join(one_each, F.col("node") == F.col("id")).select(F.col("component").alias("group"), "id", F.col("signature").alias("value"))
-    groups = components(_compared(signs, _alike)).select(F.col("component").alias("group"), F.col("node").alias("id"))
+    groups = components(_compared(signs, partial(_alike, percent))).select(F.col("component").alias("group"), F.col("node").alias("id"))
     texts = documents.join(groups, F.col("doc_id") == F.col("id")).select("group", "id", "text")
     sets = stored(texts.mapInArrow(_sets, "group long, id long, value binary"), "sets")
-    links = _compared(sets, _compare_sets)
+    links = _compared(sets, partial(_compare_sets, percent))
 
     found = components(links.union(same.where("doc_id <> id")))
     return signed.select("doc_id", "n_shingles").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
@@ -206,13 +215,13 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     )
 
 
-def document_components(documents: DataFrame) -> DataFrame:
+def document_components(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Components with the verdict ``kept``: a document stays if it gives its component the id."""
-    return near_duplicate_components(documents).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+    return near_duplicate_components(documents, percent).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
-def without_near_duplicates(documents: DataFrame) -> DataFrame:
+def without_near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """One document of each component, with all its columns; repeated rows of it stay."""
-    removed = document_components(documents).where(~F.col("kept")).select(F.col("doc_id").alias(free_name(documents, "removed_id"))).distinct()
+    removed = document_components(documents, percent).where(~F.col("kept")).select(F.col("doc_id").alias(free_name(documents, "removed_id"))).distinct()
     removed = stored(removed, "removed")
     return documents.join(removed, documents["doc_id"] == removed[removed.columns[0]], "left_anti")

@@ -5,8 +5,9 @@ from itertools import combinations
 
 import pytest
 
+import corpus_pipeline
 from pollstar.llm.components import components
-from pollstar.llm.near_duplicates import document_components, without_near_duplicates
+from pollstar.llm.near_duplicates import bands_and_rows, document_components, without_near_duplicates
 
 SCHEMA = "doc_id long, text string"
 
@@ -72,6 +73,21 @@ def test_one_document_of_each_component_stays(spark):
     assert without_near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_the_pipeline_drops_copies_from_four_fifths_on(spark):
+    words = [f"w{k}" for k in range(94)]
+    rows = [(1, " ".join(words)), (2, " ".join("x" if k in (20, 60) else w for k, w in enumerate(words))), (3, " ".join("y" if k in (10, 30, 50, 70) else w for k, w in enumerate(words)))]
+    documents = spark.createDataFrame(rows, SCHEMA)  # similarity of 1 and 2: 80 of 100; of 1 and 3: 70 of 110
+    assert sorted(r["doc_id"] for r in corpus_pipeline.near_duplicates(spark, documents, "").collect()) == [1, 3]
+    assert without_near_duplicates(documents).count() == 3
+
+
+def test_bands_miss_few_links_at_any_bound():
+    assert bands_and_rows(85) == (40, 8)
+    for percent in (50, 80, 85, 95, 100):
+        bands, rows = bands_and_rows(percent)
+        assert (1 - (percent / 100) ** rows) ** bands < 4e-6
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     edges = [(k, k + 1) for k in range(1, 40)] + [(100, k) for k in range(101, 160)] + [(7, 7), (None, 3), (101, 100)]
     result = {r["node"]: r["component"] for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
