@@ -90,14 +90,15 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(file)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        # Their strings in a text are one id each, wherever they stand.
+        self.added = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.first, self.later = _Parts(self, ""), _Parts(self, " ")
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
-        if self.UNSAFE.search(text):
+        if self.UNSAFE.search(text) or any(x in text for x in self.added):
             return self.whole(text)
         first, *later = text.split(" ")
         known = self.later

@@ -6,6 +6,7 @@ import zlib
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from pollstar.llm.token_files import Encoder, encoded_documents, pack, read_tokens, unpack, write_tokens
 
@@ -17,12 +18,22 @@ def encoder():
     return Encoder(VOCABULARY)
 
 
-def test_parts_give_the_ids_of_whole_texts(encoder):
+@pytest.fixture(scope="module")
+def plain():
+    return Tokenizer.from_file(VOCABULARY)
+
+
+def test_parts_give_the_ids_of_whole_texts(encoder, plain):
     rng = random.Random(5)
     parts = ["a", "b ", "  ", " ", "\n", "\t", "1", "é", ".", "'s", "　", "\xa0", "\x1f", "\x85", "\0", "<|endoftext|>", "B", "'", "_", "²", "日本", "é"]
     for _ in range(20_000):
         text = "".join(rng.choices(parts, k=rng.randrange(10)))
-        assert encoder.encode(text) == encoder.whole(text), repr(text)
+        assert encoder.encode(text) == np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), repr(text)
+
+
+def test_an_added_token_in_a_text_is_one_id(encoder):
+    ids = np.frombuffer(encoder.encode("see <|endoftext|> here"), "<u4")
+    assert len(ids) == 4 and 50256 in ids
 
 
 def test_ranks_of_every_width_come_back():
@@ -33,28 +44,28 @@ def test_ranks_of_every_width_come_back():
         assert unpack(control, data, n).tolist() == ranks[:n].tolist()
 
 
-def ids_of(encoder, text):
-    return encoder.whole(text or "") + bytes(4)
+def ids_of(plain, text):
+    return np.array(plain.encode(text or "", add_special_tokens=False).ids, "<u4").tobytes() + bytes(4)
 
 
-def test_documents_come_back_in_order(spark, encoder, data_root):
+def test_documents_come_back_in_order(spark, plain, data_root):
     documents = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     at = 0
     result = {r["doc_id"]: r for r in encoded_documents(documents, VOCABULARY).collect()}
     for doc_id, text in sorted(documents.select("doc_id", "text").collect()):
-        ids = ids_of(encoder, text)
+        ids = ids_of(plain, text)
         assert tuple(result.pop(doc_id)) == (doc_id, at, len(ids) // 4, zlib.crc32(ids))
         at += len(ids) // 4
     assert not result
 
 
-def test_odd_rows_small_blocks_and_an_empty_table(spark, encoder, tmp_path):
+def test_odd_rows_small_blocks_and_an_empty_table(spark, plain, tmp_path):
     rows = [(5, "b"), (1, None), (1, None), (3, ""), (None, "no id"), (9, "word " * 5000), (7, "é\n\n x")]
     documents = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'x' as ids", "1 as shard")
     write_tokens(documents, f"{tmp_path}/a", VOCABULARY, block_tokens=3)
     result = read_tokens(spark, f"{tmp_path}/a").orderBy("start").collect()
     assert [r["doc_id"] for r in result] == [None, 1, 1, 3, 5, 7, 9]
-    assert [bytes(r["ids"]) for r in result] == [ids_of(encoder, x) for x in ("no id", "", "", "", "b", "é\n\n x", "word " * 5000)]
+    assert [bytes(r["ids"]) for r in result] == [ids_of(plain, x) for x in ("no id", "", "", "", "b", "é\n\n x", "word " * 5000)]
     assert [r["start"] for r in result] == np.cumsum([0, *(r["n_tokens"] for r in result[:-1])]).tolist()
     write_tokens(documents.limit(0), f"{tmp_path}/b", VOCABULARY)
     assert read_tokens(spark, f"{tmp_path}/b").count() == 0
