@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pollstar.llm import (
     decontamination,
     graded_quality,
     host_reputation,
+    language_id,
     masked_words,
     mixing,
     near_duplicates,
     page_text,
     quality_rules,
     repeated_text,
+    token_alignment,
     token_files,
 )
 
@@ -85,3 +88,20 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def masked_word_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How natural every document reads to a masked word model of the corpus."""
     return masked_words.document_scores(table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language by its text.
+
+    A quarter of the documents is held out of training, by a checksum of the id. The score
+    is the similarity to what the language's texts look like, or 0 if it is too low to trust.
+    """
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2).alias("held_out")
+    documents = table(spark, folder, "documents")
+    found = language_id.identified(documents, language_id.train(documents.where(~held_out)))
+    return found.select("doc_id", held_out, F.col("nearest").alias("lang_pred"), F.when(F.col("language") == F.col("nearest"), F.col("similarity")).otherwise(0.0).alias("score"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Where two tokenizers cut every document alike, and how usual the tokens are that end there together."""
+    return token_alignment.linked_tokens(table(spark, folder, "documents"))
