@@ -7,7 +7,7 @@ no shuffle; ``fact_rows`` explodes that array into the one-row-per-result fact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pollstar.functions.parsing import calendar_date, integer_text, keep_rows, with_member_occurrences
@@ -36,28 +36,31 @@ def surveys_nested(latest: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     return nested_from_checked(with_rejection(latest), extra)
 
 
+def typed_survey() -> list[Column]:
+    """The typed survey columns and ``results`` of entries that carry ``members``.
+
+    They are meant for loadable entries; others have nulls where a text breaks its rule.
+    """
+    return [
+        integer_text("entry_key").alias("survey_id"),
+        integer_text("Institute_ID").alias("institute_id"),
+        integer_text("Parliament_ID").alias("parliament_id"),
+        integer_text("Method_ID").alias("method_id"),
+        integer_text("Tasker_ID").alias("tasker_id"),
+        calendar_date("Date").alias("survey_publish_date"),
+        calendar_date("Survey_Period.Date_Start").alias("survey_start_date"),
+        calendar_date("Survey_Period.Date_End").alias("survey_end_date"),
+        integer_text("Surveyed_Persons", "int").alias("total_surveyees"),
+        F.transform(
+            "members", lambda m: F.struct(m["party_id"].alias("party_id"), m["percent"].alias("percent"))
+        ).alias("results"),
+    ]
+
+
 def nested_from_checked(checked: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """:func:`surveys_nested` of entries that already carry ``members`` and ``reason``."""
     loadable = F.col("reason").isNull() & has_results()
-    return keep_rows(
-        checked,
-        loadable,
-        [
-            integer_text("entry_key").alias("survey_id"),
-            integer_text("Institute_ID").alias("institute_id"),
-            integer_text("Parliament_ID").alias("parliament_id"),
-            integer_text("Method_ID").alias("method_id"),
-            integer_text("Tasker_ID").alias("tasker_id"),
-            calendar_date("Date").alias("survey_publish_date"),
-            calendar_date("Survey_Period.Date_Start").alias("survey_start_date"),
-            calendar_date("Survey_Period.Date_End").alias("survey_end_date"),
-            integer_text("Surveyed_Persons", "int").alias("total_surveyees"),
-            F.transform(
-                "members", lambda m: F.struct(m["party_id"].alias("party_id"), m["percent"].alias("percent"))
-            ).alias("results"),
-            *extra,
-        ],
-    )
+    return keep_rows(checked, loadable, [*typed_survey(), *extra])
 
 
 def fact_rows(nested: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:

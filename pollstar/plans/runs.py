@@ -13,7 +13,7 @@ from pollstar.operators.changes import store_history
 from pollstar.plans import jobs, outlook, queries
 from pollstar.schemas import SURVEY_ENTRIES
 from pollstar.session import shared_folder
-from pollstar.sources import zones
+from pollstar.sources import publication, zones
 from pollstar.sources.entries import read_entry_table, read_entry_tables, read_parliament_seats
 
 
@@ -31,7 +31,7 @@ def job_transform(
     z = jobs.Zones(shared_folder(spark, "transform"))
     jobs.load(spark, read_entry_tables(spark, source_dir), z)
     jobs.transform(spark, z, serving_table)
-    return zones.read_serving_table(spark, serving_table)
+    return publication.read_serving_table(spark, serving_table)
 
 
 def job_survey_history(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -148,6 +148,8 @@ ENRICHED_COLUMNS = (
     "party_name",
     "party_shortcut",
 )
+_TYPES = {f.name: f.dataType for table in TRUSTED_TABLES.values() for f in table.fields}
+ENRICHED = _schema([(name, _TYPES[name]) for name in ENRICHED_COLUMNS])
 
 SERVING = _schema(
     [

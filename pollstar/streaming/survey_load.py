@@ -1,11 +1,9 @@
 """Keeping the trusted surveys table current while survey entries arrive as a stream.
 
-Each micro-batch is merged into the bucketed fact store (see
-:mod:`pollstar.plans.fact_store`): a newer landing replaces its survey's rows, an
-invalid one is quarantined and removes them, copies and older landings change
-nothing. The stream's checkpoint records which input was processed; because a merge
-applies a landing only when it is newer than the stored version, a batch that is
-replayed after a restart changes nothing, so no entry is lost or doubled.
+Each micro-batch is added to the fact store (see :mod:`pollstar.plans.fact_store`), where the
+latest landing of a survey counts. The stream's checkpoint records which input was processed, and
+a batch that is replayed after a restart replaces what it stored before, so no entry is
+lost or doubled.
 """
 
 from __future__ import annotations
@@ -29,7 +27,7 @@ def run_survey_load(
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_landings(spark, batch, store)
+        merge_landings(spark, batch, store, f"stream-{batch_id}")
 
     writer = entries_stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")

@@ -5,13 +5,16 @@ The landed entries are made up for these tests.
 
 import datetime
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from pollstar.operators import facts, latest, star
 from pollstar.operators.dimensions import dimension
-from pollstar.plans.fact_store import FactStore, read_fact, read_quarantine
+from pollstar.plans.fact_store import FactStore, merge_landings, read_fact, read_quarantine
+from pollstar.plans.jobs import published_zones
 from pollstar.sources import zones
+from pollstar.sources.publication import read_serving_table
 from pollstar.streaming.daily_counts import daily_counts, run_daily_counts
 from pollstar.streaming.serving_refresh import run_serving_refresh
 from pollstar.streaming.survey_load import run_survey_load
@@ -51,7 +54,7 @@ def _expected_fact(spark):
 
 def test_load_stream_restarts_without_loss_or_doubling(spark):
     root = tempfile.mkdtemp(prefix="stream-")
-    source, checkpoint, store = f"{root}/in", f"{root}/checkpoint", FactStore(f"{root}/store", buckets=4)
+    source, checkpoint, store = f"{root}/in", f"{root}/checkpoint", FactStore(f"{root}/store")
     _write_batch(spark, source, BATCHES[0])
     stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
     run_survey_load(spark, stream, store, checkpoint)
@@ -63,6 +66,25 @@ def test_load_stream_restarts_without_loss_or_doubling(spark):
     assert {r.entry_key for r in read_quarantine(spark, store).collect()} == {"3"}
 
 
+def test_a_merge_writes_about_its_own_size_and_can_be_repeated(spark):
+    store = FactStore(tempfile.mkdtemp(prefix="store-"))
+    many = [_entry(str(k), _at(1), "2026-05-20", '{"1": 30, "2": 20}') for k in range(20_000)]
+    merge_landings(spark, spark.createDataFrame(many, SCHEMA), store, "first")
+    size = lambda: sum(f.stat().st_size for f in Path(store.landings).rglob("*.parquet"))
+    before = size()
+    later = spark.createDataFrame([_entry("7", _at(2), "2026-05-21", '{"1": 31}'), _entry("8", _at(2), "2026-05-21", '{"1": "x"}')], SCHEMA)
+    merge_landings(spark, later, store, "second")
+    grown = size()
+    assert grown - before < before / 10
+    merge_landings(spark, later, store, "second")
+    assert size() == grown
+    merge_landings(spark, later, store)
+    fact = read_fact(spark, store)
+    assert fact.count() == 2 * 19_998 + 1
+    assert [r.survey_result_by_percent for r in fact.where("survey_id in (7, 8)").collect()] == [31.0]
+    assert [r.entry_key for r in read_quarantine(spark, store).collect()] == ["8"]
+
+
 def test_daily_counts_ignore_late_rows(spark):
     root = tempfile.mkdtemp(prefix="stream-")
     source = f"{root}/in"
@@ -90,11 +112,11 @@ def test_serving_refresh_publishes_whole_batches(spark):
     )
     stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
     run_serving_refresh(
-        spark, stream, FactStore(f"{root}/store", buckets=4), parliaments, parties, f"{root}/checkpoint",
-        "streamtest.serving", "streamtest.curated",
+        spark, stream, FactStore(f"{root}/store"), parliaments, parties, f"{root}/checkpoint",
+        "streamtest.serving",
     )
-    serving = zones.read_serving_table(spark, "streamtest.serving")
+    serving = read_serving_table(spark, "streamtest.serving")
     expected = star.serving_rows(star.enrich(_expected_fact(spark), parliaments, parties))
     assert_same_rows(spark_rows(serving), spark_rows(expected), "serving")
-    curated = zones.read_serving_table(spark, "streamtest.curated")
+    curated = zones.read_curated(spark, published_zones(spark, "streamtest.serving").curated)
     assert curated.where(F.col("segment_id") == 9).count() == 1
