@@ -27,8 +27,8 @@ UNICODE_SPACE = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{
 # JSON parser settings: standard JSON only.
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-INTEGER_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
-DECIMAL_TEXT = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+))\s*$"
+INTEGER_TEXT = rf"^{UNICODE_SPACE}*([+-]?[0-9]+){UNICODE_SPACE}*$"
+DECIMAL_TEXT = rf"^{UNICODE_SPACE}*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)){UNICODE_SPACE}*$"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # Type names schema_of_variant reports for JSON numbers.
 NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"

@@ -20,7 +20,7 @@ def rolling_average(fact: DataFrame, window_days: int = 30) -> DataFrame:
     daily = fact.groupBy("parliament_id", "party_id", F.col("survey_publish_date").alias("day")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("survey_result_by_percent").alias("s")
     )
-    polled_days = fact.select("parliament_id", F.col("survey_publish_date").alias("as_of_date")).distinct()
+    polled_days = daily.select("parliament_id", F.col("day").alias("as_of_date")).distinct()
     spread = daily.select(
         "parliament_id",
         "party_id",

@@ -2,9 +2,9 @@
 
 Event time is the publication date. A row is late -- and ignored -- when its
 publication date is more than ``allowed_lateness_days`` before the greatest
-publication date among rows landed strictly earlier. The greatest date seen so far
-is kept between batches (one row per batch, so a replayed batch starts from the
-same value); within a batch it is a prefix maximum over the batch's seconds and a
+publication date among rows landed strictly earlier. Between batches the last landing time
+is kept, with the greatest dates up to it and before it (one row per batch, so a replayed batch starts from the
+same values); so rows landed at one time are judged alike even if they come in two batches. Within a batch it is a prefix maximum over the batch's seconds and a
 running maximum inside each second. Counted (publication date, key) pairs are stored partitioned by
 publication date and merged per batch, so a key landed twice counts once and a
 replayed batch changes nothing.
@@ -12,25 +12,32 @@ replayed batch changes nothing.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pollstar.functions.parsing import calendar_date
 
 PAIRS = T.StructType([T.StructField("entry_key", T.StringType()), T.StructField("publish_date", T.DateType())])
-HIGH_WATER = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("max_publish_date", T.DateType())])
+HIGH_WATER = "last_landed_at timestamp_ntz, max_before date, max_publish_date date, batch_id long"
 
 
-def _high_water_before(spark: SparkSession, path: str, batch_id: int):
+def _high_water_before(spark: SparkSession, path: str, batch_id: int) -> Row:
+    """The last landing time before this batch, and the greatest publication dates landed before it and up to it."""
     try:
         marks = spark.read.schema(HIGH_WATER).parquet(path)
     except AnalysisException:
-        return None
-    row = marks.where(F.col("batch_id") < batch_id).agg(F.max("max_publish_date").alias("m")).collect()[0]
-    return row.m
+        marks = spark.createDataFrame([], HIGH_WATER)
+    last = marks.where(F.col("batch_id") < batch_id).orderBy(F.col("batch_id").desc()).limit(1).collect()
+    return last[0] if last else Row(last_landed_at=None, max_before=None, max_publish_date=None)
+
+
+def _greatest(*dates: datetime.date | None) -> datetime.date | None:
+    return max((d for d in dates if d is not None), default=None)
 
 
 def count_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_root: str, allowed_lateness_days: int) -> None:
@@ -56,7 +63,9 @@ def count_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_root
         marks = per_landing.select("_second", "landed_at", F.max("_m").over(within).alias("_in_second")).join(
             before_second, "_second"
         ).select("landed_at", F.greatest("_prev", "_in_second").alias("_earlier_max"))
-        seen_before = F.lit(before).cast("date")
+        # Rows landed with the last ones of the batch before are held against what came before those.
+        together = F.col("landed_at").eqNullSafe(F.lit(before.last_landed_at).cast("timestamp_ntz"))
+        seen_before = F.when(together, F.lit(before.max_before).cast("date")).otherwise(F.lit(before.max_publish_date).cast("date"))
         limit = F.greatest(F.col("_earlier_max"), seen_before)
         counted = dated.join(marks, "landed_at").where(
             limit.isNull() | (F.col("publish_date") >= F.date_sub(limit, allowed_lateness_days))
@@ -74,9 +83,15 @@ def count_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_root
                 .partitionBy("publish_date")
                 .parquet(pairs_path)
             )
-        batch_max = dated.agg(F.max("publish_date").alias("m")).collect()[0].m
-        new_mark = max([d for d in (before, batch_max) if d is not None], default=None)
-        mark = spark.createDataFrame([(batch_id, new_mark)], HIGH_WATER)
+        landed = per_landing.agg(F.max("landed_at")).first()[0]
+        if landed is None:
+            mark = (before.last_landed_at, before.max_before, before.max_publish_date)
+        else:
+            earlier = F.max(F.when(F.col("landed_at") < F.lit(landed), F.col("_m")))
+            batch_before, batch_max = per_landing.agg(earlier, F.max("_m")).first()
+            older = before.max_before if landed == before.last_landed_at else before.max_publish_date
+            mark = (landed, _greatest(older, batch_before), _greatest(before.max_publish_date, batch_max))
+        mark = spark.createDataFrame([(*mark, batch_id)], HIGH_WATER)
         mark.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
             marks_path
         )

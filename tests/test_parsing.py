@@ -91,3 +91,10 @@ def test_a_document_cut_short_is_an_error(spark):
     documents = spark.createDataFrame([('{"Surveys": {}}',), ('{"Surveys": {"1": {"Da',)], "body string")
     with pytest.raises(Exception, match="malformed snapshot document"):
         split_sections(documents).collect()
+
+
+def test_outer_white_space_of_any_kind_is_ignored(spark):
+    texts = [" 42", "42\u00a0", "\u2003 42\u3000", "4 2", "\u200b42"]
+    df = spark.createDataFrame([(k, x) for k, x in enumerate(texts)], "k int, x string")
+    rows = df.select("k", integer_text("x").alias("i"), decimal_text("x").alias("d")).orderBy("k").collect()
+    assert [(r.i, r.d) for r in rows] == [(42, 42.0)] * 3 + [(None, None)] * 2

@@ -15,7 +15,7 @@ from pollstar.plans.fact_store import FactStore, merge_landings, read_fact, read
 from pollstar.plans.jobs import published_zones
 from pollstar.sources import zones
 from pollstar.sources.publication import read_serving_table
-from pollstar.streaming.daily_counts import daily_counts, run_daily_counts
+from pollstar.streaming.daily_counts import count_batch, daily_counts, run_daily_counts
 from pollstar.streaming.serving_refresh import run_serving_refresh
 from pollstar.streaming.survey_load import run_survey_load
 from tests.comparison import assert_same_rows, spark_rows
@@ -97,6 +97,19 @@ def test_daily_counts_ignore_late_rows(spark):
     assert got == {"2026-05-20": 1, "2026-05-21": 1, "2026-05-22": 1}
 
 
+def test_rows_landed_together_are_judged_alike_in_any_batches(spark):
+    # The second row lands together with a much later publication date, so neither makes the other late.
+    rows = [_entry("0", _at(1), "2026-05-01", "{}"), _entry("1", _at(2), "2026-05-30", "{}"), _entry("2", _at(2), "2026-05-02", "{}"),
+            _entry("3", _at(3), "2026-05-03", "{}"), _entry("4", _at(3), None, "{}")]
+    for number, batches in enumerate([[rows], [rows[:2], rows[2:]], [[r] for r in rows]]):
+        state = tempfile.mkdtemp(prefix="counts-")
+        for k, batch in enumerate(batches):
+            for _ in range(2):  # a replay changes nothing
+                count_batch(spark, spark.createDataFrame(batch, SCHEMA), k, state, 14)
+        got = {r.publish_date.day: r.surveys for r in daily_counts(spark, state).collect()}
+        assert got == {1: 1, 30: 1, 2: 1}, number
+
+
 def test_serving_refresh_publishes_whole_batches(spark):
     root = tempfile.mkdtemp(prefix="stream-")
     source = f"{root}/in"
