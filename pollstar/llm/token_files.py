@@ -51,23 +51,31 @@ def _byte_characters() -> str:
 class _Parts(dict):
     """Ids by part of a text; ``before`` stands before each part."""
 
-    LIMIT = 500_000
+    LIMIT = 800_000
+    # Longer ones that hold more than letters are put together each time: few come again.
+    SHORT = 7
     # Between a letter or digit and an ASCII mark, and after a single line break.
     CUT = re.compile(r"(?<=[^\W_])(?=[\x01-\x1f!-/:-@\[-`{-\x7f])|(?<=\S\n)(?=\w)")
+    # The same place in a part that begins with letters or digits, found without a search.
+    WORD = re.compile(r"[^\W_]+(?=[\x01-\x1f!-/:-@\[-`{-\x7f])")
     CHARACTERS = dict(enumerate(_byte_characters()))
 
     def __init__(self, encoder: Encoder, before: str):
         self.encoder, self.before, self.model = encoder, before, encoder.tokenizer.model
+        self.start = before.translate(self.CHARACTERS)
 
     def __missing__(self, part: str) -> bytes:
         if part.isalpha():
-            tokens = self.model.tokenize((self.before + part).encode().decode("latin-1").translate(self.CHARACTERS))
-            ids = array("I", [x.id for x in tokens]).tobytes()
+            # ASCII letters stand for themselves.
+            letters = part if part.isascii() else part.encode().decode("latin-1").translate(self.CHARACTERS)
+            ids = array("I", [x.id for x in self.model.tokenize(self.start + letters)]).tobytes()
+        elif word := self.WORD.match(part):
+            ids = self[word[0]] + self.encoder.first[part[word.end() :]]
         elif cut := self.CUT.search(part):
             ids = self[part[: cut.start()]] + self.encoder.first[part[cut.start() :]]
         else:
             ids = self.encoder.whole(self.before + part)
-        if len(part) < 64:
+        if len(part) < (64 if part.isalpha() else self.SHORT):
             if len(self) >= self.LIMIT:
                 self.clear()
             self[part] = ids
@@ -85,6 +93,8 @@ class Encoder:
     # White space with a space amid it, or two at the text's end: those spaces aren't parted.
     # Nor are parts cut one by one if there could be very many.
     UNSAFE = re.compile(r"\0|\s \s|\s\s\Z|[^ ]{400}")
+    # What most texts lack, and is quicker to look for.
+    SUSPECT = re.compile(r" \s")
 
     def __init__(self, file: str):
         from tokenizers import Tokenizer
@@ -98,9 +108,10 @@ class Encoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
-        if self.UNSAFE.search(text) or any(x in text for x in self.added):
-            return self.whole(text)
         first, *later = text.split(" ")
+        plain = "\0" not in text and not text[-2:].isspace() and not self.SUSPECT.search(text) and max(map(len, later), default=0) < 400 > len(first)
+        if not plain and self.UNSAFE.search(text) or any(x in text for x in self.added):
+            return self.whole(text)
         known = self.later
         return (self.first[first] if first else b"") + b"".join([known[x] for x in later])
 
@@ -115,7 +126,8 @@ def _encode(file: str):
         for batch in batches:
             for piece in pieces(batch):
                 ids = [encoder.encode(x or "") + end for x in piece["text"].to_pylist()]
-                short = [np.frombuffer(x, "<u4").astype("<u2" if max(np.frombuffer(x, "<u4")) < 1 << 16 else "<u4") for x in ids]
+                short = [np.frombuffer(x, "<u4")for x in ids]
+                short = [x.astype("<u2") if x.max() < 1 << 16 else x for x in short]
                 yield pa.RecordBatch.from_arrays(
                     [piece["doc_id"], pa.array([x.itemsize for x in short], pa.int32()), pa.array([x.tobytes() for x in short], pa.binary())],
                     names=["doc_id", "width", "ids"],
