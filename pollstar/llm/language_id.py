@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollstar.llm.storage import stored
@@ -113,10 +113,15 @@ def _clusters(vectors: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sample(labelled: DataFrame, most: int) -> DataFrame:
-    """(doc_id, lang) of ``most`` rows at the most, chosen by a hash, as evenly over the languages as they allow."""
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ranked = labelled.select("doc_id", "lang").withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= most)
-    return ranked.orderBy("place", "lang").limit(most).select("doc_id", "lang").distinct()
+    """(doc_id, lang) of ``most`` rows at the most, chosen by a hash; each language has an equal share, or all its rows.
+
+    A language's share only depends on its number of rows, so no task needs to see all of them.
+    """
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))
+    share = most / max(1, sizes.count())
+    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
+    chosen = labelled.select("doc_id", "lang").join(sizes, "lang").where(chance * F.col("n") <= share)
+    return chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "lang").limit(most).select("doc_id", "lang").distinct()
 
 
 def train(labelled: DataFrame, most_texts: int = MOST_TEXTS, n_centroids: int = CENTROIDS) -> LanguageModel:
