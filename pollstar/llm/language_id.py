@@ -74,9 +74,12 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield piece.slice(at, ROWS)
 
 
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6)
+
+
 def _vectors(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    vectors = np.log1p(counts, dtype=np.float32) * weights
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    return _unit(np.log1p(counts, dtype=np.float32) * weights)
 
 
 def _text_frequencies(documents: DataFrame) -> tuple[int, np.ndarray]:
@@ -97,19 +100,23 @@ def _text_frequencies(documents: DataFrame) -> tuple[int, np.ndarray]:
 
 
 def _clusters(vectors: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Centroids of ``vectors`` by k-means with cosines, and the centroid of each vector."""
+    """Centroids of ``vectors`` by k-means with cosines, and how near each vector is to them.
+
+    A vector is held against its own cluster without itself, as an unseen text would be.
+    """
     # Each start is the vector that is furthest from the ones before.
     starts, nearest = [0], vectors @ vectors[0]
     while len(starts) < min(n, len(vectors)):
         starts.append(int(nearest.argmin()))
         nearest = np.maximum(nearest, vectors @ vectors[starts[-1]])
-    centroids = vectors[starts]
+    sums = vectors[starts]
     for _ in range(ROUNDS):
-        own = (vectors @ centroids.T).argmax(axis=1)
-        sums = np.stack([vectors[own == k].sum(axis=0) for k in range(len(centroids))])
-        centroids = sums[np.bincount(own, minlength=len(centroids)) > 0]
-        centroids /= np.maximum(np.linalg.norm(centroids, axis=1, keepdims=True), 1e-9)
-    return centroids, (vectors @ centroids.T).argmax(axis=1)
+        own = (vectors @ _unit(sums).T).argmax(axis=1)
+        sums = np.stack([vectors[own == k].sum(axis=0) for k in np.unique(own)])
+    cosines = vectors @ _unit(sums).T
+    own = cosines.argmax(axis=1)
+    cosines[np.arange(len(vectors)), own] = (vectors * _unit(sums[own] - vectors)).sum(axis=1)
+    return _unit(sums), cosines.max(axis=1)
 
 
 def _sample(labelled: DataFrame, most: int) -> DataFrame:
@@ -145,8 +152,7 @@ def train(labelled: DataFrame, most_texts: int = MOST_TEXTS, n_centroids: int =
     languages, bounds, centroids = [], [], []
     for language, group in sample.groupby("lang"):
         own = np.frombuffer(b"".join(group["vector"]), np.float16).reshape(-1, FEATURES).astype(np.float32)
-        found, nearest = _clusters(own, n_centroids)
-        cosines = (own * found[nearest]).sum(axis=1)
+        found, cosines = _clusters(own, n_centroids)
         languages += [language] * len(found)
         bounds += [1 - SLACK * np.quantile(1 - cosines, 1 - OUTSIDE)] * len(found)
         centroids.append(found)

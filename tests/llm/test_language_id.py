@@ -24,7 +24,7 @@ def test_held_out_accuracy_and_odd_texts(spark):
     assert sorted({*model.languages}) == sorted(WORDS)
     assert model.languages.count("de") > 1
     rows = _rows(2, 300)
-    odd = [(900, None, "en"), (901, "", "en"), (902, "12 -- 34!", "en"), (903, "und " * 200_000, "de"), (904, "大きな家の朝", None), (None, "der", "de"), (1, rows[1][1], rows[1][2])]
+    odd = [(900, None, "en"), (901, "", "en"), (902, "12 -- 34!", "en"), (903, "und nicht durch " * 60_000, "de"), (904, "大きな家の朝", None), (None, "der", "de"), (1, rows[1][1], rows[1][2])]
     found = identified(spark.createDataFrame([(*x, "x") for x in rows + odd], schema + ", language string"), model).collect()
     assert len(found) == len(rows) + len(odd)
     by_id = {}
