@@ -21,7 +21,6 @@ from pollstar.llm.storage import free_name, stored
 
 LABELLED_ROWS = 20_000
 BUCKETS = 1 << 13
-EVIDENCE_WORDS = 1000
 CHANCE = 5.0
 STEPS = 60
 ENOUGH = 1e-4
@@ -80,24 +79,19 @@ def train(documents: DataFrame, labelled: DataFrame, domains: list[str]) -> dict
 
 
 def with_membership(documents: DataFrame, model: dict[str, tuple[Column, Column]], name: str) -> DataFrame:
-    """``documents`` with a struct ``name``: ``n_words`` and ``domains``, one probability each, to the percent.
-
-    The words of a longer text count as :data:`EVIDENCE_WORDS` words in all, so that length alone
-    makes no text certain.
-    """
+    """``documents`` with a struct ``name``: ``n_words`` and ``domains``, one probability each."""
     buckets, scores = free_name(documents, f"{name}_buckets"), free_name(documents, f"{name}_scores")
     n = F.size(buckets)
-    weight = F.least(F.lit(1.0), F.lit(float(EVIDENCE_WORDS)) / F.greatest(n, F.lit(1)))
 
     def evidence(words: Column) -> Column:
         return F.aggregate(buckets, F.lit(0.0), lambda a, b: a + F.get(words, b))
 
-    score = [prior + weight * evidence(words) for prior, words in model.values()]
+    score = [prior + evidence(words) for prior, words in model.values()]
     powers = F.transform(scores, lambda x: F.exp(x - F.array_max(scores)))
     whole = F.aggregate(powers, F.lit(0.0), lambda a, x: a + x)
     return (
         documents.withColumn(buckets, word_buckets(F.col("text"))).withColumn(scores, F.array(*score))
-        .withColumn(name, F.struct(n.cast("long").alias("n_words"), F.transform(powers, lambda x: F.round(x / whole, 2)).alias("domains")))
+        .withColumn(name, F.struct(n.cast("long").alias("n_words"), F.transform(powers, lambda x: x / whole).alias("domains")))
         .select(*(documents[c] for c in documents.columns), name)
     )
 

@@ -72,3 +72,14 @@ def test_only_telling_words_differ_between_domains():
     ratios = [b - a for a, b in zip(shares["x"], shares["y"], strict=True)]
     assert ratios[2] > 3 and abs(ratios[0] - ratios[1]) < 1e-9
     assert all(abs(sum(math.exp(v) for v in x) - 1) < 1e-9 for x in shares.values())
+
+
+def test_small_memberships_count_towards_their_target(spark):
+    # A domain that every document belongs to by 0.4 % has 0.4 % of the words, just what is wanted.
+    rows = spark.createDataFrame([((100 + k, [0.996, 0.004]),) for k in range(50)], "m struct<n_words:long,domains:array<double>>")
+    rates = [r[0] for r in rows.select(fitted_rate(rows, "m", {"x": 0.996, "y": 0.004})).collect()]
+    assert np.allclose(rates, 1, atol=0.01)
+    words = spark.createDataFrame([(1, "report minister"), (2, "lol hey")], "doc_id long, text string")
+    labelled = spark.createDataFrame([(1, "news"), (2, "chat")], "doc_id long, domain string")
+    members = document_rates(spark.createDataFrame([(3, "report " * 400 + "lol")], words.schema).union(words), labelled, TARGETS).collect()
+    assert all(0 < r["p_chat"] < 1 and abs(r["p_chat"] + r["p_news"] - 1) < 1e-9 for r in members if r["doc_id"] < 3)
