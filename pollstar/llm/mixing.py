@@ -121,7 +121,12 @@ def fitted_rate(
     scarcest): another scarce domain falls short of its share instead of thinning all others.
     """
     most = 1e9 if repeats else 1.0
-    alike = stored(members.groupBy(F.col(f"{name}.domains").alias("domains")).agg(F.sum(f"{name}.n_words").cast("double").alias("n")), "memberships")
+    # Documents alike to the percent are fitted as one, with their exact words in each domain.
+    domains, n = F.col(f"{name}.domains"), F.col(f"{name}.n_words").cast("double")
+    groups = members.groupBy(F.transform(domains, lambda x: F.round(x, 2)).alias("about")).agg(
+        F.sum(n).alias("n"), F.array(*(F.sum(n * F.get(domains, F.lit(k))) for k in range(len(targets)))).alias("words")
+    )
+    alike = stored(groups.where("n > 0").select("n", F.transform("words", lambda x: x / F.col("n")).alias("domains")), "memberships")
 
     def totals(rate: Column) -> list[float]:
         sums = [F.sum(F.col("n") * F.get("domains", F.lit(k)) * rate) for k in range(len(targets))]
