@@ -150,3 +150,23 @@ def institute_accuracy(nested: DataFrame, election_results: DataFrame, institute
     return errors.join(institutes.select("institute_id", "institute_name"), "institute_id", "left").select(
         "institute_id", "parliament_id", "party_id", "institute_name", "elections", "mean_abs_error"
     )
+
+
+def error_by_lead_time(daily: DataFrame, results: DataFrame) -> DataFrame:
+    """How far the daily poll of polls lies from election results, by party and whole weeks left until the day before.
+
+    Days up to a parliament's previous election say nothing about the next one. ``results`` holds each
+    party of an election once.
+    """
+    in_order = Window.partitionBy("parliament_id").orderBy("election_date")
+    elections = results.select("parliament_id", "election_date").distinct().withColumn("previous", F.lag("election_date").over(in_order))
+    days_left = F.datediff("election_date", "day") - 1
+    compared = (
+        daily.select("parliament_id", "party_id", "day", "avg_percent")
+        .join(results.join(elections, ["parliament_id", "election_date"]), ["parliament_id", "party_id"])
+        .where((days_left >= 0) & (days_left % 7 == 0) & (F.col("previous").isNull() | (F.col("day") > F.col("previous"))))
+    )
+    error = F.col("avg_percent") - F.col("percent")
+    return compared.groupBy((days_left / 7).cast("int").alias("weeks_before"), "party_id").agg(
+        F.count("*").alias("elections"), F.avg(error).alias("mean_error"), F.avg(F.abs(error)).alias("mean_abs_error")
+    )

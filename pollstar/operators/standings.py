@@ -153,3 +153,22 @@ def standings_wide(standings: DataFrame, parties: DataFrame) -> DataFrame:
         F.coalesce("label", F.concat(F.lit("party_"), F.col("party_id").cast("string"))),
     )
     return labelled.groupBy("parliament_id", "as_of_date").pivot("label").agg(F.first("avg_percent"))
+
+
+def leading_periods(daily: DataFrame, parties: DataFrame) -> DataFrame:
+    """Unbroken periods in which one party is first in a parliament's daily poll of polls.
+
+    Means are compared to six decimals, and ties go to the smaller party id. Party id 0 stands for several
+    parties and never leads. Days of one leader belong together as long as none is missing between them: then
+    the day and the leader's count of days so far grow alike.
+    """
+    first = F.max(F.struct(F.round("avg_percent", 6).alias("rounded"), (-F.col("party_id")).alias("minus_id"), "avg_percent"))
+    leaders = daily.where(F.col("party_id") != 0).groupBy("parliament_id", "day").agg(first.alias("first"))
+    leaders = leaders.select("parliament_id", "day", (-F.col("first.minus_id")).alias("party_id"), "first.avg_percent")
+    so_far = F.row_number().over(Window.partitionBy("parliament_id", "party_id").orderBy("day"))
+    periods = leaders.withColumn("period", F.unix_date("day") - so_far).groupBy("parliament_id", "party_id", "period").agg(
+        F.min("day").alias("from_day"), F.max("day").alias("to_day"), F.count("*").cast("int").alias("days"), F.avg("avg_percent").alias("avg_percent")
+    )
+    return periods.join(parties.select("party_id", "party_name"), "party_id", "left").select(
+        "parliament_id", "from_day", "to_day", "party_id", "party_name", "days", "avg_percent"
+    )

@@ -377,6 +377,11 @@ def poll_of_polls_daily(spark: SparkSession, source_dir: str, max_age_days: int
     return standings.poll_of_polls_daily(_nested(spark, source_dir), max_age_days)
 
 
+def leading_party_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Who led when in each parliament's daily poll of polls."""
+    return standings.leading_periods(poll_of_polls_daily(spark, source_dir), _dim(spark, source_dir, "parties"))
+
+
 def top_parties_per_parliament(spark: SparkSession, source_dir: str, window_days: int = 90, k: int = 3) -> DataFrame:
     """The strongest parties of each parliament over its recent polls."""
     return standings.top_parties(_fact(spark, source_dir), _dim(spark, source_dir, "parties"), window_days, k)
@@ -419,6 +424,11 @@ def institute_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def poll_error_by_lead_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the poll of polls lies from election results, by party and weeks left."""
+    return elections.error_by_lead_time(poll_of_polls_daily(spark, source_dir), read_election_results(spark, source_dir))
+
+
 # ---------------------------------------------------------------- clients and changes
 
 

@@ -603,6 +603,34 @@ FROM grouped g LEFT JOIN fact_surveys f ON f.tasker_id = g.tasker_id
 GROUP BY g.client_id"""
 )
 
+LEADING_PARTY_PERIODS = f"""
+WITH daily AS ({POLL_OF_POLLS_DAILY}), names AS ({DIM_PARTIES}),
+leaders AS (
+  SELECT * FROM daily WHERE party_id <> 0
+  QUALIFY row_number() OVER (PARTITION BY parliament_id, day ORDER BY round(avg_percent, 6) DESC, party_id) = 1
+), changes AS (
+  SELECT *, (lag(party_id) OVER w IS DISTINCT FROM party_id OR lag(day) OVER w <> day - 1)::INT AS begins
+  FROM leaders WINDOW w AS (PARTITION BY parliament_id ORDER BY day)
+), numbered AS (
+  SELECT *, sum(begins) OVER (PARTITION BY parliament_id ORDER BY day) AS period FROM changes
+)
+SELECT parliament_id, min(day) AS from_day, max(day) AS to_day, party_id, any_value(party_name) AS party_name,
+       count(*)::INT AS days, avg(avg_percent) AS avg_percent
+FROM numbered LEFT JOIN names USING (party_id) GROUP BY parliament_id, period, party_id"""
+
+POLL_ERROR_BY_LEAD_TIME = f"""
+WITH daily AS ({POLL_OF_POLLS_DAILY}), results AS (SELECT DISTINCT * FROM election_results),
+weeks AS (SELECT unnest(range(0, 2000))::INT AS weeks_before),
+compared AS (
+  SELECT w.weeks_before, r.party_id, d.avg_percent - r.percent AS error
+  FROM results r CROSS JOIN weeks w
+  JOIN daily d ON d.parliament_id = r.parliament_id AND d.party_id = r.party_id AND d.day = r.election_date - 1 - 7 * w.weeks_before
+  WHERE NOT EXISTS (
+    SELECT 1 FROM results p WHERE p.parliament_id = r.parliament_id AND p.election_date < r.election_date AND p.election_date >= d.day)
+)
+SELECT weeks_before, party_id, count(*) AS elections, avg(error) AS mean_error, avg(abs(error)) AS mean_abs_error
+FROM compared GROUP BY 1, 2"""
+
 # Query name -> DuckDB statement of its result.
 BY_QUERY = {
     "survey_entries_latest": SURVEY_ENTRIES_LATEST,
@@ -658,4 +686,6 @@ BY_QUERY = {
     "swing_since_election": SWING_SINCE_ELECTION,
     "institute_accuracy": INSTITUTE_ACCURACY,
     "client_groups": CLIENT_GROUPS,
+    "leading_party_periods": LEADING_PARTY_PERIODS,
+    "poll_error_by_lead_time": POLL_ERROR_BY_LEAD_TIME,
 }

@@ -19,6 +19,8 @@ CORE = [
     "swing_since_election",
     "institute_accuracy",
     "client_groups",
+    "leading_party_periods",
+    "poll_error_by_lead_time",
     "curated_rows",
 ]
 
