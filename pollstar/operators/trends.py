@@ -179,3 +179,23 @@ def house_adjusted_trend(fact: DataFrame, shrinkage: float = 1.0) -> DataFrame:
     return cells.groupBy("parliament_id", "party_id").applyInPandas(
         levels, "parliament_id bigint, party_id bigint, month date, results bigint, adjusted_percent double"
     )
+
+
+def party_comovement(monthly: DataFrame, least_months: int = 3) -> DataFrame:
+    """Correlation of the monthly changes of every two parties of a parliament.
+
+    ``monthly`` has one row per parliament, party and month, so pairs are bounded by the parties and the
+    time span, not by polls. A party whose changes are all equal, to six decimals, correlates with none.
+    """
+    before = monthly.select("parliament_id", "party_id", F.add_months("month", 1).alias("month"), F.col("avg_percent").alias("before"))
+    changes = monthly.join(before, ["parliament_id", "party_id", "month"]).select(
+        "parliament_id", "month", "party_id", (F.col("avg_percent") - F.col("before")).alias("change")
+    )
+    a, b = (changes.select("parliament_id", "month", F.col("party_id").alias(f"party_{x}"), F.col("change").alias(x)) for x in "ab")
+    correlation = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    moves = [F.min(F.round(x, 6)) < F.max(F.round(x, 6)) for x in "ab"]
+    return (
+        a.join(b, ["parliament_id", "month"]).where("party_a < party_b").groupBy("parliament_id", "party_a", "party_b")
+        .agg(F.count("*").alias("months"), F.when(moves[0] & moves[1], correlation).alias("correlation"))
+        .where(F.col("months") >= least_months)
+    )

@@ -329,6 +329,11 @@ def party_monthly_average(spark: SparkSession, source_dir: str) -> DataFrame:
     return activity.party_monthly_average(_fact(spark, source_dir))
 
 
+def party_comovement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the monthly changes of every two parties in a parliament go together."""
+    return trends.party_comovement(party_monthly_average(spark, source_dir))
+
+
 def sample_weighted_average(spark: SparkSession, source_dir: str) -> DataFrame:
     """Results per parliament, party and month weighted by respondents."""
     return activity.sample_weighted_average(_fact(spark, source_dir))

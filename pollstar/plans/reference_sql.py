@@ -631,6 +631,18 @@ compared AS (
 SELECT weeks_before, party_id, count(*) AS elections, avg(error) AS mean_error, avg(abs(error)) AS mean_abs_error
 FROM compared GROUP BY 1, 2"""
 
+PARTY_COMOVEMENT = f"""
+WITH monthly AS ({PARTY_MONTHLY_AVERAGE}),
+changes AS (
+  SELECT n.parliament_id, n.party_id, n.month, n.avg_percent - o.avg_percent AS change
+  FROM monthly n JOIN monthly o ON o.parliament_id = n.parliament_id AND o.party_id = n.party_id AND o.month + INTERVAL 1 MONTH = n.month
+)
+SELECT a.parliament_id, a.party_id AS party_a, b.party_id AS party_b, count(*) AS months,
+       CASE WHEN count(DISTINCT round(a.change, 6)) > 1 AND count(DISTINCT round(b.change, 6)) > 1 THEN
+         covar_pop(a.change, b.change) / (stddev_pop(a.change) * stddev_pop(b.change)) END AS correlation
+FROM changes a JOIN changes b ON b.parliament_id = a.parliament_id AND b.month = a.month AND a.party_id < b.party_id
+GROUP BY 1, 2, 3 HAVING count(*) >= 3"""
+
 # Query name -> DuckDB statement of its result.
 BY_QUERY = {
     "survey_entries_latest": SURVEY_ENTRIES_LATEST,
@@ -686,6 +698,7 @@ BY_QUERY = {
     "swing_since_election": SWING_SINCE_ELECTION,
     "institute_accuracy": INSTITUTE_ACCURACY,
     "client_groups": CLIENT_GROUPS,
+    "party_comovement": PARTY_COMOVEMENT,
     "leading_party_periods": LEADING_PARTY_PERIODS,
     "poll_error_by_lead_time": POLL_ERROR_BY_LEAD_TIME,
 }
