@@ -54,15 +54,6 @@ def calendar_date(c: Column | str) -> Column:
     return F.when(c.rlike(DATE_TEXT), F.try_to_date(c, "yyyy-MM-dd"))
 
 
-def json_object(c: Column | str, what: Column) -> Column:
-    """Members of a JSON object, values kept as text; any other text, or null, stops the job with an error naming ``what``."""
-    # As the only element of an array, the object cannot be followed by anything else.
-    alone = F.from_json(F.concat(F.lit("["), _col(c), F.lit("]")), "array<map<string,string>>")
-    message = F.concat(F.lit("malformed "), what, F.lit(": not a JSON object"))
-    failure = F.raise_error(message).cast("map<string,string>")
-    return F.coalesce(F.when(F.size(alone) == 1, F.get(alone, F.lit(0))), failure)
-
-
 def _member_percent(value: Column) -> Column:
     kind = F.schema_of_variant(value)
     return F.when(kind == "STRING", decimal_text(F.variant_get(value, "$", "string"))).when(
