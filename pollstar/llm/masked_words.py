@@ -9,7 +9,7 @@ others are one word to it. Which of them stands there is charged apart, by how o
 holds it elsewhere and by its spelling, so that random strings score low: a word's own occurrence
 doesn't vouch for it. Counts of common words are looked up, those of all others joined.
 
-Every partition trains the network on masked words of all its texts, from the
+Every partition trains the network on all words of its texts, each hidden in its turn, from the
 same start, and the networks are averaged, weighted by what they saw. A word is predicted in two
 steps, its class and its place in the class, which needs 128 outputs instead of 4096.
 """
@@ -31,7 +31,6 @@ from pollstar.llm.texts import LOWER, NOT_SPACE, pieces, text_bytes, word_hashes
 CLASSES = 64
 WORDS = CLASSES * CLASSES  # number 0 stands for all words outside the vocabulary
 SIDE, WIDTH, HIDDEN = 2, 16, 32
-MASKED = 0.15
 BATCH = 2048
 RATE = 0.05
 HELD_WORDS = 1 << 20
@@ -116,9 +115,9 @@ def spelling_costs(counts: np.ndarray) -> np.ndarray:
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x -= x.max(axis=1, keepdims=True)
+    np.clip(x, -80, 80, out=x)  # single precision holds sums of these powers
     np.exp(x, out=x)
-    x /= x.sum(axis=1, keepdims=True)
+    x /= (x @ np.ones(x.shape[1], x.dtype))[:, None]
     return x
 
 
@@ -146,12 +145,14 @@ def learn(values: np.ndarray, speed: np.ndarray, line: np.ndarray, places: np.nd
     members[row, member] -= 1
     to["class"][:], to["class_bias"][:] = hidden.T @ classes, classes.sum(axis=0)
     to["member"][:] = inner.T @ members
-    np.add.at(to["member_bias"], kind, members)
+    of_kind = (kind == np.arange(CLASSES)[:, None]).astype(values.dtype)
+    to["member_bias"][:] = of_kind @ members
     back = members @ own["member"].T
-    np.add.at(to["in_class"], kind, back)
+    to["in_class"][:] = of_kind @ back
     back = (back + classes @ own["class"].T) * (1 - hidden**2)
     to["hidden"][:], to["hidden_bias"][:] = near.T @ back, back.sum(axis=0)
-    np.add.at(to["words"], around.reshape(-1), (back @ own["hidden"].T).reshape(-1, WIDTH))
+    cells = around.reshape(-1, 1) * WIDTH + np.arange(WIDTH)
+    to["words"][:] = np.bincount(cells.reshape(-1), (back @ own["hidden"].T).reshape(-1), to["words"].size).reshape(-1, WIDTH)
     slope /= len(places)
     speed += slope**2
     values -= RATE * slope / np.sqrt(speed)
@@ -245,10 +246,10 @@ def train(documents: DataFrame) -> tuple[Model, DataFrame]:
         for batch in batches:
             for piece in pieces(batch):
                 line, places = Words(piece["text"]).numbered(vocabulary, numbers)
-                masked = rng.permutation(places[rng.random(len(places)) < MASKED])
-                n += len(masked)
-                for at in range(0, len(masked), BATCH):
-                    learn(values, speed, line, masked[at : at + BATCH])
+                n += len(places)
+                places = rng.permutation(places)
+                for at in range(0, len(places), BATCH):
+                    learn(values, speed, line, places[at : at + BATCH])
         if n:
             own = np.array_split(values, 16)
             shard = int(np.abs(values[0]) * 1e6) % 256
