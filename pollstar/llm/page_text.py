@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pollstar.llm.texts import pieces
 
 HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|head|nav|aside|footer)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
-ARTICLE = re.compile(r"<article\b[^>]*>(.*?)(?:</article\s*>|\Z)", re.S | re.I)
-TAG = re.compile(r"<[/!?a-z][^>]*>", re.I)
+ARTICLE = re.compile(r"<article\b[^<>]*>(.*?)(?:</article\s*>|\Z)", re.S | re.I)
+TAG = re.compile(r"<[/!?a-z][^<>]*(?:>|(?=<))", re.I)  # one that isn't closed ends at the next
 
 
 def readable(page: str) -> str:

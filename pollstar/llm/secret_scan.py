@@ -1,6 +1,7 @@
 """Secret scan: a random forest tells real secrets from strings that only look like them.
 
-Every long string with a digit is a candidate. The forest judges its length, how often
+Every long string with a digit is a candidate, and so is whatever a password, key or token is
+set to, short or without digits as it may be. The forest judges its length, how often
 letters, digits and marks alternate, how much of it is made of dictionary words, the path it was
 found under and the words next to it, and learns from findings that people have labelled.
 """
@@ -21,6 +22,9 @@ from pollstar.llm.storage import stored
 from pollstar.llm.texts import pieces
 
 CANDIDATE = re.compile(r"[A-Za-z0-9_/+=\-]{16,}")
+KEYED = re.compile(
+    r"""(?:pass|pwd|secret|token|key|credential|auth)\w{0,24}["']?\s{0,8}(?::=|=>|[:=])\s{0,8}["']?([^\s"'<>,;(){}\[\]]{6,})""", re.I
+)
 WORD = re.compile(r"[^\W\d_]+")
 DICTIONARY_WORDS = 20_000
 LABELLED_ROWS = 20_000
@@ -49,11 +53,23 @@ def described(text: str, path: str, begin: int, end: int, known: frozenset[str])
     before, after = WORD.findall(text[max(0, begin - NEAR) : begin]), WORD.search(text[end : end + NEAR])
     return [
         float(len(value)), sum(a != b for a, b in zip(kinds, kinds[1:], strict=False)) / len(value), len(set(value)) / len(value),
-        kinds.count("d") / len(value), covered / len(value), float(text[:begin].endswith(('"', "'"))), float(text[max(0, begin - 4) : begin].count("=")),
+        kinds.count("d") / len(value), covered / len(value), float(text[max(0, begin - 1) : begin] in ('"', "'")), float(text[max(0, begin - 4) : begin].count("=")),
         *_one_of(before[-1] if before else "", WORD_BUCKETS), *_one_of(after[0] if after else "", WORD_BUCKETS), *_one_of(path, PATH_BUCKETS),
     ]
 
 
+def spans(text: str) -> list[tuple[int, int]]:
+    """Begin and end of each candidate in turn. Of those that overlap, the value of a key counts."""
+    keyed = [m.span(1) for m in KEYED.finditer(text)]
+    found, k = list(keyed), 0
+    for m in CANDIDATE.finditer(text):
+        while k < len(keyed) and keyed[k][1] <= m.start():
+            k += 1
+        if (k == len(keyed) or keyed[k][0] >= m.end()) and any(map(str.isdigit, m[0])):
+            found.append(m.span())
+    return sorted(found)
+
+
 def candidates(texts: DataFrame, known: list[str]) -> DataFrame:
     """(key, begin, value, measures) of every candidate in ``texts`` (key, path, text)."""
     words = texts.sparkSession.sparkContext.broadcast(frozenset(known))
@@ -62,9 +78,9 @@ def candidates(texts: DataFrame, known: list[str]) -> DataFrame:
         for batch in batches:
             for piece in pieces(batch):
                 rows = [
-                    (key, m.start(), m[0], described(text, path or "", m.start(), m.end(), words.value))
+                    (key, begin, text[begin:end], described(text, path or "", begin, end, words.value))
                     for key, path, text in zip(*(piece[c].to_pylist() for c in ("key", "path", "text")), strict=True)
-                    for m in CANDIDATE.finditer(text or "") if any(map(str.isdigit, m[0]))
+                    for begin, end in spans(text or "")
                 ]
                 types = [pa.int64(), pa.int64(), pa.string(), pa.list_(pa.float64())]
                 columns = [pa.array([r[k] for r in rows], t) for k, t in enumerate(types)]

@@ -2,10 +2,11 @@
 
 import hashlib
 import random
+import time
 
 import pytest
 
-from pollstar.llm.secret_scan import scanned
+from pollstar.llm.secret_scan import scanned, spans
 
 
 @pytest.fixture(scope="module")
@@ -40,3 +41,25 @@ def test_odd_rows(spark, findings):
     assert sorted(scanned(documents, labelled).toPandas()["doc_id"].dropna()) == [3, 3]
     assert scanned(documents, labelled.where("real")).where("is_secret").count() == 3
     assert scanned(documents.limit(0), labelled).count() == 0
+
+
+def test_short_values_of_keys_are_candidates():
+    text = """db_password = 'tr0ub!dor&', apiKey: "abcdefghijklmnopqrst" and id 1234567890abcdef; monkey = 5, token=x"""
+    assert [text[a:b] for a, b in spans(text)] == ["tr0ub!dor&", "abcdefghijklmnopqrst", "1234567890abcdef"]
+    text = "token=1234567890abcdef/x!y passkey=1"
+    assert [text[a:b] for a, b in spans(text)] == ["1234567890abcdef/x!y"]
+
+
+def test_a_short_password_is_found(spark, findings):
+    labelled = [("conf.py", f"db password = '{v}' is set", True) for v in ("s3cr!t.pw", "hunter.22", "pa$$w0rd!x", "aB3.dE6_g") for _ in range(60)]
+    labelled += [("conf.py", f"sort key = '{v}' is used", False) for v in ("column", "surname", "country", "created") for _ in range(60)]
+    documents = spark.createDataFrame([(1, "conf.py", "the password = 'k9!mQ.x2wz' is set"), (2, "conf.py", "the key = 'heading' is used")], "doc_id long, path string, text string")
+    rows = {r["doc_id"]: r for r in scanned(documents, spark.createDataFrame(labelled, "path string, text string, real boolean")).collect()}
+    assert rows[1]["is_secret"] and rows[1]["length"] == 10 and not rows[2]["is_secret"]
+
+
+@pytest.mark.parametrize("text", ["key" * 300_000, "key " * 250_000, "key=" * 250_000, "token = 'abcdefgh1234567890' " * 30_000, "key" + " " * 1_000_000])
+def test_long_texts_take_seconds(text):
+    begin = time.monotonic()
+    found = spans(text)
+    assert len(found) in (0, 1, 30_000) and time.monotonic() - begin < 10
