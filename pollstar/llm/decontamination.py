@@ -3,7 +3,9 @@
 Every task builds suffix arrays over shards of its documents: all suffixes that begin
 with a word of the benchmark, sorted by their first words. Every suffix of every
 benchmark item is then located by binary search, one word deeper at a time, which gives
-the longest verbatim match of each and all places where whole windows occur.
+all places where whole windows occur. Windows that follow each other in an item and in a text
+join into the item's longest verbatim match there. Suffixes whose first three words stand
+nowhere in a shard are not searched in it, so a large benchmark costs little more than a small one.
 
 The benchmark is read in blocks of bounded size. Each block is sent to the tasks and
 matched against all documents; the marks of earlier blocks travel with the documents.
@@ -23,6 +25,8 @@ from pollstar.llm.texts import ALPHANUMERIC, LOWER, pieces, text_bytes, word_has
 
 WINDOW = 13
 BLOCK_BYTES = 8 << 20
+HEAD = 3
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass
@@ -30,13 +34,40 @@ class Windows:
     """The windows of a block of benchmark items, as rows of word numbers.
 
     ``words`` holds the hashes of the block's words in ascending order; word ``i`` has the
-    number ``i + 1``, and 0 stands for every other word.
+    number ``i + 1``, and 0 stands for every other word. ``at`` holds the window at each place of
+    each item, one item after the other, and ``first`` where each item's begin.
     """
 
     words: np.ndarray
     rows: np.ndarray
     lengths: np.ndarray
     items: list[list[str | None]]
+    ids: list[str | None]
+    at: np.ndarray
+    first: np.ndarray
+
+    def __post_init__(self):
+        self.heads, self.head_of = np.unique(_heads(self.rows.T), return_inverse=True)
+
+    def possible(self, numbers: np.ndarray) -> np.ndarray:
+        """The windows whose first words stand somewhere in ``numbers``, and all of fewer words than that."""
+        if not len(self.heads):
+            return np.zeros(0, np.int64)
+        own = _heads([numbers[k : len(numbers) - HEAD + 1 + k] for k in range(HEAD)]) if len(numbers) >= HEAD else np.zeros(0, np.uint64)
+        own = own[numbers[: len(own)] > 0]
+        place = np.minimum(np.searchsorted(self.heads, own), len(self.heads) - 1)
+        seen = np.zeros(len(self.heads), bool)
+        seen[place[self.heads[place] == own]] = True
+        return np.flatnonzero(seen[self.head_of] | (self.lengths < HEAD))
+
+
+def _heads(columns) -> np.ndarray:
+    """One number for the first words of each row; different words rarely share one."""
+    out = np.zeros(len(columns[0]), np.uint64)
+    for column in columns[:HEAD]:
+        out = (out + column.astype(np.uint64)) * MULTIPLIER
+        out ^= out >> np.uint64(32)
+    return out
 
 
 def item_windows(item_ids: list[str | None], texts: list[str | None], window: int = WINDOW) -> Windows:
@@ -47,16 +78,25 @@ def item_windows(item_ids: list[str | None], texts: list[str | None], window: in
     hashes = word_hashes(data, starts, ends)
     words = np.unique(hashes)
     numbers = np.searchsorted(words, hashes) + 1
-    items: dict[tuple[int, ...], set] = {}
+    known: dict[tuple[int, ...], int] = {}
+    items: list[set] = []
+    places: list[int] = []
+    begins = [0]
     for item, begin, end in zip(item_ids, first[:-1], first[1:], strict=True):
-        for at in range(begin, max(end - window, begin) + 1 if end > begin else begin):
-            items.setdefault(tuple(numbers[at : min(at + window, end)].tolist()), set()).add(item)
+        own = numbers[begin:end].tolist()
+        for at in range(max(len(own) - window, 0) + 1 if own else 0):
+            k = known.setdefault(tuple(own[at : at + window]), len(items))
+            if k == len(items):
+                items.append(set())
+            items[k].add(item)
+            places.append(k)
+        begins.append(len(places))
     rows = np.zeros((len(items), window), np.int64)
     lengths = np.zeros(len(items), np.int64)
-    for k, key in enumerate(items):
+    for k, key in enumerate(known):
         rows[k, : len(key)] = key
         lengths[k] = len(key)
-    return Windows(words, rows, lengths, [sorted(x, key=str) for x in items.values()])
+    return Windows(words, rows, lengths, [sorted(x, key=str) for x in items], item_ids, np.array(places, np.int64), np.array(begins))
 
 
 def suffix_array(numbers: np.ndarray, depth: int) -> np.ndarray:
@@ -107,35 +147,79 @@ def search(numbers: np.ndarray, array: np.ndarray, rows: np.ndarray, lengths: np
     return low, high, matched
 
 
-def _matches(texts: pa.Array, windows: Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[set]]:
-    """Words of each text; for all their words end to end, hit or not; where each text's begin; items by text."""
-    data, bounds = text_bytes(texts)
-    data = LOWER[data]
-    starts, ends, first = word_spans(data, bounds, ALPHANUMERIC)
-    hashes = word_hashes(data, starts, ends)
-    counts = np.diff(first)
-    # A number 0 after each text, so that no match crosses from one to the next.
-    numbers = np.zeros(len(hashes) + len(texts) + 1, np.int64)
-    text_of = np.repeat(np.arange(len(texts)), counts)
-    place = np.arange(len(hashes)) + text_of
-    if len(windows.words):
-        found = np.minimum(np.searchsorted(windows.words, hashes), len(windows.words) - 1)
-        numbers[place] = np.where(windows.words[found] == hashes, found + 1, 0)
-    array = suffix_array(numbers, windows.rows.shape[1])
-    low, high, matched = search(numbers, array, windows.rows, windows.lengths)
-    begins = first[:-1] + np.arange(len(texts))
-    items: list[set] = [set() for _ in range(len(texts))]
-    cover = np.zeros(len(numbers) + 1, np.int64)
-    whole = np.flatnonzero((matched == windows.lengths) & (low < high))
-    for k in whole:
-        at = array[low[k] : high[k]]
-        cover[at] += 1
-        cover[at + windows.lengths[k]] -= 1
-        into = np.unique(np.searchsorted(begins, at, side="right") - 1)
-        for text in into:
-            items[text].update(windows.items[k])
-    hit = (np.cumsum(cover) > 0)[place]
-    return counts, hit, first, items
+class Matches:
+    """Where the windows occur in some texts.
+
+    ``counts`` holds the words of each text, ``first`` where each text's begin in a line of all
+    words, and ``places`` the occurrences of each window that has any, in another line
+    with a gap after each text; there, texts begin at ``begins``.
+    """
+
+    def __init__(self, texts: pa.Array, windows: Windows):
+        data, bounds = text_bytes(texts)
+        data = LOWER[data]
+        starts, ends, self.first = word_spans(data, bounds, ALPHANUMERIC)
+        hashes = word_hashes(data, starts, ends)
+        self.counts = np.diff(self.first)
+        # A number 0 after each text, so that no match crosses from one to the next.
+        numbers = np.zeros(len(hashes) + len(texts) + 1, np.int64)
+        self.place = np.arange(len(hashes)) + np.repeat(np.arange(len(texts)), self.counts)
+        self.begins = self.first[:-1] + np.arange(len(texts))
+        if len(windows.words):
+            found = np.minimum(np.searchsorted(windows.words, hashes), len(windows.words) - 1)
+            numbers[self.place] = np.where(windows.words[found] == hashes, found + 1, 0)
+        self.windows, self.size = windows, len(numbers)
+        self.places: dict[int, np.ndarray] = {}
+        searched = windows.possible(numbers)
+        if len(searched):
+            array = suffix_array(numbers, windows.rows.shape[1])
+            low, high, matched = search(numbers, array, windows.rows[searched], windows.lengths[searched])
+            whole = np.flatnonzero((matched == windows.lengths[searched]) & (low < high))
+            self.places = {int(searched[k]): np.sort(array[low[k] : high[k]]) for k in whole}
+
+    def text_of(self, places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.begins, places, side="right") - 1
+
+    def hit(self) -> np.ndarray:
+        """For every word of the texts, whether it lies in an occurrence of a window."""
+        cover = np.zeros(self.size + 1, np.int64)
+        for k, at in self.places.items():
+            cover[at] += 1
+            cover[at + self.windows.lengths[k]] -= 1
+        return (np.cumsum(cover) > 0)[self.place]
+
+    def items(self) -> list[set]:
+        """The ids of the items that have windows in each text."""
+        out: list[set] = [set() for _ in self.counts]
+        for k, at in self.places.items():
+            for text in np.unique(self.text_of(at)):
+                out[text].update(self.windows.items[k])
+        return out
+
+    def longest(self) -> Iterator[tuple[int, int, int, int, int]]:
+        """(text, item, first word in the item, first word in the text, words) of the longest match of each pair."""
+        windows = self.windows
+        occurs = np.zeros(len(windows.rows), bool)
+        occurs[list(self.places)] = True
+        touched = np.unique(np.searchsorted(windows.first, np.flatnonzero(occurs[windows.at]), side="right") - 1)
+        for item in touched:
+            best: dict[int, tuple[int, int, int]] = {}
+            next_at, next_length = np.zeros(0, np.int64), np.zeros(0, np.int64)
+            # From the item's end on: a match is a word longer than the one that starts a word later.
+            for k in range(windows.first[item + 1] - 1, windows.first[item] - 1, -1):
+                at = self.places.get(int(windows.at[k]), next_at[:0])
+                length = np.full(len(at), windows.lengths[windows.at[k]])
+                if len(at) and len(next_at):
+                    later = np.minimum(np.searchsorted(next_at, at + 1), len(next_at) - 1)
+                    length = np.where(next_at[later] == at + 1, next_length[later] + 1, length)
+                next_at, next_length = at, length
+                text = self.text_of(at)
+                order = np.lexsort((at, -length, text))
+                for x in order[np.flatnonzero(np.diff(text[order], prepend=-1))]:
+                    if length[x] >= best.get(int(text[x]), (0,))[0]:
+                        best[int(text[x])] = int(length[x]), int(k - windows.first[item]), int(at[x] - self.begins[text[x]])
+            for text, (length, in_item, in_text) in best.items():
+                yield text, int(item), in_item, in_text, length
 
 
 def _runs(hit: np.ndarray) -> np.ndarray:
@@ -168,6 +252,34 @@ def with_matches(documents: DataFrame, benchmark: DataFrame, window: int = WINDO
     return documents
 
 
+def longest_matches(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """The longest verbatim match of every document and benchmark item that share a window.
+
+    One row per row of ``documents`` (doc_id, text) and of ``benchmark`` (item_id, text): the match begins
+    at word ``item_begin`` of the item and ``begin`` of the document, counted from 0, and has
+    ``n_words`` words. Of equally long ones, the first in the item counts, then the first in the document.
+    Texts without words match nothing; a missing id stays null.
+    """
+    schema = "doc_id long, item_id string, item_begin long, begin long, n_words long"
+    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    found = documents.sparkSession.createDataFrame([], schema)
+    for ids, items in _blocks(benchmark, BLOCK_BYTES):
+        found = found.union(texts.mapInArrow(_locator(documents.sparkSession.sparkContext.broadcast(item_windows(ids, items, window))), schema))
+    return found
+
+
+def _locator(windows):
+    def locate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch):
+                rows = np.array(list(Matches(piece["text"], windows.value).longest()), np.int64).reshape(-1, 5)
+                ids = pa.array([windows.value.ids[k] for k in rows[:, 1]], pa.string())
+                columns = [piece["doc_id"].take(pa.array(rows[:, 0])), ids, *(pa.array(rows[:, k]) for k in (2, 3, 4))]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "item_id", "item_begin", "begin", "n_words"])
+
+    return locate
+
+
 def _blocks(benchmark: DataFrame, limit: int) -> Iterator[tuple[list, list]]:
     """The benchmark's ids and texts, in blocks of about ``limit`` characters; one empty block at least."""
     ids: list = []
@@ -188,7 +300,8 @@ def _marker(windows, names: list[str]):
     def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch):
-                counts, hit, first, items = _matches(piece["text"], windows.value)
+                matches = Matches(piece["text"], windows.value)
+                counts, first, hit, items = matches.counts, matches.first, matches.hit(), matches.items()
                 before = zip(piece[names[1]].to_pylist(), piece[names[2]].to_pylist(), strict=True)
                 spans, listed = [], []
                 for k, (old, known) in enumerate(before):

@@ -5,7 +5,7 @@ import re
 
 import numpy as np
 
-from pollstar.llm.decontamination import document_contamination, search, suffix_array, without_contaminated
+from pollstar.llm.decontamination import document_contamination, longest_matches, search, suffix_array, without_contaminated
 
 DOCUMENTS, ITEMS = "doc_id long, text string", "item_id int, text string"
 
@@ -79,3 +79,30 @@ def test_search_finds_the_longest_prefix():
     low, high, matched = search(numbers, array, rows, lengths)
     assert matched.tolist() == [4, 2, 2, 0]
     assert array[low[0] : high[0]].tolist() == [7] and array[low[2] : high[2]].tolist() == [6]
+
+
+def test_longest_matches(spark, monkeypatch):
+    def longest(text, item):
+        """(item begin, begin, words) by trying every pair of places."""
+        a, b = words_of(item), words_of(text)
+        lengths = {}
+        for i in range(len(a) - 1, -1, -1):
+            for k in range(len(b) - 1, -1, -1):
+                lengths[i, k] = 1 + lengths.get((i + 1, k + 1), 0) if a[i] == b[k] else 0
+        best = max(lengths.items(), key=lambda x: (x[1], -x[0][0], -x[0][1]), default=((0, 0), 0))
+        return (*best[0], best[1]) if best[1] >= min(13, len(a)) and a else None
+
+    rng = np.random.default_rng(5)
+    items = [(k, " ".join(f"w{x}" for x in rng.integers(0, 1 + 3 * k, 40))) for k in range(8)] + [(8, "w1 w2"), (9, None), (9, "--"), (None, "w3"), (10, "w4 w5 w6")]
+    documents = [(0, None), (1, ""), (2, "w0 " * 60), (None, items[3][1])]
+    for k in range(3, 40):
+        parts = [items[x][1].split() for x in rng.integers(0, 8, 3)]
+        cut = rng.integers(0, 25, 3)
+        documents.append((k, " ".join(w for p, c in zip(parts, cut, strict=True) for w in [*p[c : c + 20], "other"])))
+    documents.append(documents[-1])
+    tables = spark.createDataFrame(documents, DOCUMENTS), spark.createDataFrame(items, ITEMS)
+    wanted = [(d, None if i is None else str(i), *m) for d, text in documents for i, item in items if (m := longest(text, item))]
+    assert len(wanted) > 60
+    for size in (8 << 20, 10):
+        monkeypatch.setattr("pollstar.llm.decontamination.BLOCK_BYTES", size)
+        assert found(longest_matches(*tables)) == sorted(wanted, key=str)
