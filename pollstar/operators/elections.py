@@ -7,7 +7,7 @@ the polls; the standings have one row per parliament and party. Only
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 OTHERS = 0  # the party id that stands for all parties not listed
@@ -170,3 +170,55 @@ def error_by_lead_time(daily: DataFrame, results: DataFrame) -> DataFrame:
     return compared.groupBy((days_left / 7).cast("int").alias("weeks_before"), "party_id").agg(
         F.count("*").alias("elections"), F.avg(error).alias("mean_error"), F.avg(F.abs(error)).alias("mean_abs_error")
     )
+
+
+def seat_forecast(standings: DataFrame, daily: DataFrame, results: DataFrame, parliament_seats: DataFrame) -> DataFrame:
+    """Each party's range of seats if polls err as they did before past elections.
+
+    The errors of the ``daily`` poll of polls on the day before an election are one scenario, applied to
+    every parliament; a party without an error keeps its standing. Scenarios are as many as
+    elections, whatever the number of polls. The projection without errors is one more of them, so
+    standings are computed once. Without past elections there are no rows.
+    """
+    eve = daily.select("parliament_id", "party_id", F.date_add("day", 1).alias("election_date"), F.col("avg_percent").alias("polled"))
+    held = results.select("parliament_id", "election_date", "party_id", "percent").distinct()
+    errors = (
+        eve.join(held.select("parliament_id", "election_date").distinct(), ["parliament_id", "election_date"])
+        .join(held, ["parliament_id", "election_date", "party_id"], "left")
+        .groupBy("parliament_id", "election_date")
+        .agg(F.map_from_entries(F.collect_list(F.when(F.col("percent").isNotNull(), F.struct("party_id", F.col("percent") - F.col("polled"))))).alias("errors"))
+    )
+    scenarios = errors.agg(F.collect_list("errors").alias("scenarios")).scalar()
+    no_errors = F.array(F.create_map().cast("map<bigint,double>"))
+
+    def in_scenarios(table: DataFrame) -> DataFrame:
+        """``table`` once for each scenario, which becomes part of the parliament's key."""
+        spread = table.select("*", F.posexplode(F.concat(no_errors, scenarios)).alias("scenario", "errors"))
+        return spread.withColumn("parliament_id", F.struct("parliament_id", "scenario"))
+
+    erred = F.col("avg_percent") + F.coalesce(F.try_element_at("errors", "party_id"), F.lit(0.0))
+    moved = in_scenarios(standings).withColumn("avg_percent", F.greatest(erred, F.lit(0.0)))
+    sizes = parliament_seats.select("parliament_id", F.col("seats").alias("size"))
+    won = (
+        seat_projection(moved, in_scenarios(parliament_seats).drop("scenario", "errors"))
+        .select("parliament_id.*", "party_id", "party_name", "seats")
+        .join(sizes, "parliament_id")
+    )
+    erring = F.col("scenario") > 0
+
+    def share(condition: Column) -> Column:
+        return F.avg(F.when(erring, condition.cast("int")))
+
+    return (
+        won.groupBy("parliament_id", "party_id", "party_name")
+        .agg(
+            F.max(F.when(~erring, F.col("seats"))).alias("seats"),
+            F.count_if(erring).alias("scenarios"),
+            F.min(F.when(erring, F.col("seats"))).alias("min_seats"),
+            F.avg(F.when(erring, F.col("seats"))).alias("avg_seats"),
+            F.max(F.when(erring, F.col("seats"))).alias("max_seats"),
+            share(F.col("seats") > 0).alias("entry_chance"),
+            share(F.col("seats") * 2 > F.col("size")).alias("majority_chance"),
+        )
+        .where(F.col("scenarios") > 0)
+    )

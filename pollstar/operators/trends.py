@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+TIED = 1e-6  # costs of divisions into periods that count as equal
+
 
 def rolling_average(fact: DataFrame, window_days: int = 30) -> DataFrame:
     """Per parliament, polling day d and party: results and mean over days ``d - W + 1 .. d``.
@@ -199,3 +201,97 @@ def party_comovement(monthly: DataFrame, least_months: int = 3) -> DataFrame:
         .agg(F.count("*").alias("months"), F.when(moves[0] & moves[1], correlation).alias("correlation"))
         .where(F.col("months") >= least_months)
     )
+
+
+def outliers(fact: DataFrame, window_days: int = 14, least_score: float = 3.0) -> DataFrame:
+    """Results further from other institutes' than their number of respondents explains.
+
+    The reference of a result is the mean of the other institutes' results for the party in the parliament,
+    published at most ``window_days`` earlier or later; the score is the distance in sampling errors of
+    a poll of that size. Results are first reduced to one count and sum per institute and day. Running
+    totals of these give every reference, so no two results meet. Sums are exact decimals, as a
+    reference of 0 has no sampling error. Results without a reference, or with one that is not between 0
+    and 100, and polls without respondents are not judged.
+    """
+    party = ["parliament_id", "party_id"]
+    percent = F.col("survey_result_by_percent")
+    cells = fact.groupBy(*party, "institute_id", "survey_publish_date").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(percent.try_cast("decimal(28,9)")).alias("total")
+    )
+    day = F.unix_date("survey_publish_date")
+
+    def around(column: str, *keys: str) -> Column:
+        """The column's sum over all days near the row's."""
+        line = Window.partitionBy(*keys).orderBy(day)
+        until = F.sum(column).over(line.rangeBetween(Window.unboundedPreceding, window_days))
+        before = F.sum(column).over(line.rangeBetween(Window.unboundedPreceding, -window_days - 1))
+        return until - F.coalesce(before, F.lit(0))
+
+    others = {x: around(x, *party) - around(x, *party, "institute_id") for x in ("n", "total")}
+    references = cells.select(
+        *party, "institute_id", "survey_publish_date", others["n"].alias("others"), others["total"].cast("double").alias("others_total")
+    ).where(F.col("others") > 0)
+    references = references.withColumn("reference", F.col("others_total") / F.col("others")).where("reference > 0 and reference < 100")
+    error = F.sqrt(F.col("reference") * (100 - F.col("reference")) / F.col("total_surveyees"))
+    return (
+        fact.where(F.col("total_surveyees") > 0)
+        .join(references, [*party, "institute_id", "survey_publish_date"])
+        .select(
+            "survey_id", "party_id", "parliament_id", "institute_id", "survey_publish_date", "total_surveyees",
+            percent.alias("percent"), "reference", ((percent - F.col("reference")) / error).alias("score"),
+        )
+        .where(F.abs("score") > least_score)
+    )
+
+
+def steady_periods(values: np.ndarray, penalty: float) -> list[int]:
+    """Where each period of steady ``values`` begins, and the end of the last.
+
+    The periods have the least sum of squared distances to their means plus ``penalty`` for each. Of
+    divisions within :data:`TIED` of it, the one with the fewest periods counts, then the one whose first
+    differing period is shorter.
+    """
+    n = len(values)
+    centred = values - values.mean()
+    sums, squares = (np.concatenate(([0.0], np.cumsum(x))) for x in (centred, centred**2))
+    begin, end = np.arange(n)[:, None], np.arange(n + 1)[None, :]
+    length = end - begin
+    spread = squares[end] - squares[begin] - (sums[end] - sums[begin]) ** 2 / np.maximum(length, 1)
+    cost = np.where(length > 0, np.maximum(spread, 0) + penalty, np.inf)
+    least = np.zeros(n + 1)  # of all divisions of the values from each place on
+    for k in range(n - 1, -1, -1):
+        least[k] = (cost[k, k + 1 :] + least[k + 1 :]).min()
+    limit = least[0] + TIED
+    rest = [np.append(np.full(n, np.inf), 0.0)]  # the same with 0, 1, 2 ... periods
+    while rest[-1][0] > limit:
+        rest.append(np.append((cost + rest[-1]).min(axis=1), np.inf))
+    bounds, spent = [0], 0.0
+    for left in rest[-2::-1]:
+        at = bounds[-1]
+        bounds.append(int(np.argmax(spent + cost[at] + left <= limit)))
+        spent += cost[at, bounds[-1]]
+    return bounds
+
+
+def turning_points(monthly: DataFrame, penalty: float = 25.0) -> DataFrame:
+    """Periods of steady support per parliament and party, with the change from one to the next.
+
+    ``monthly`` has one row per parliament, party and month, so a party's task holds one row per month
+    however many polls there are. Months without a row are skipped.
+    """
+
+    def periods(party: pd.DataFrame) -> pd.DataFrame:
+        party = party.sort_values("month")
+        values, months = party["avg_percent"].to_numpy(float), party["month"].to_numpy()
+        bounds = np.array(steady_periods(values, penalty))
+        begin, end = bounds[:-1], bounds[1:]
+        level = np.array([values[a:b].mean() for a, b in zip(begin, end, strict=True)])
+        first = party.iloc[0]
+        return pd.DataFrame({
+            "parliament_id": first["parliament_id"], "party_id": first["party_id"], "from_month": months[begin], "to_month": months[end - 1],
+            "months": end - begin, "level": level, "change": [None, *np.diff(level)],
+        })
+
+    return monthly.select("parliament_id", "party_id", "month", "avg_percent").groupBy("parliament_id", "party_id").applyInPandas(
+        periods, "parliament_id bigint, party_id bigint, from_month date, to_month date, months int, level double, change double"
+    )

@@ -367,6 +367,16 @@ def house_adjusted_trend(spark: SparkSession, source_dir: str, shrinkage: float
     return trends.house_adjusted_trend(_fact(spark, source_dir), shrinkage)
 
 
+def outlier_results(spark: SparkSession, source_dir: str, window_days: int = 14, least_score: float = 3.0) -> DataFrame:
+    """Results further from other institutes' polls of the same weeks than chance explains."""
+    return trends.outliers(_fact(spark, source_dir), window_days, least_score)
+
+
+def support_turning_points(spark: SparkSession, source_dir: str, penalty: float = 25.0) -> DataFrame:
+    """Each party's periods of steady support, and how far it moved between them."""
+    return trends.turning_points(party_monthly_average(spark, source_dir), penalty)
+
+
 def latest_poll_per_institute(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each institute's most recent poll per parliament, with its results."""
     return standings.latest_poll_results(_nested(spark, source_dir))
@@ -434,6 +444,16 @@ def poll_error_by_lead_time(spark: SparkSession, source_dir: str) -> DataFrame:
     return elections.error_by_lead_time(poll_of_polls_daily(spark, source_dir), read_election_results(spark, source_dir))
 
 
+def seat_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each party's range of seats if polls err as they did before past elections."""
+    return elections.seat_forecast(
+        current_standings(spark, source_dir),
+        poll_of_polls_daily(spark, source_dir),
+        read_election_results(spark, source_dir),
+        read_parliament_seats(spark, source_dir),
+    )
+
+
 # ---------------------------------------------------------------- clients and changes
 
 

@@ -474,6 +474,22 @@ WHERE r.reference IS NOT NULL
 GROUP BY r.institute_id, r.parliament_id, r.party_id, i.institute_name"""
 )
 
+OUTLIER_RESULTS = (
+    STAR_PRELUDE
+    + """, refs AS (
+  SELECT a.survey_id, a.party_id, a.parliament_id, a.institute_id, a.survey_publish_date, a.total_surveyees,
+         a.survey_result_by_percent AS percent, avg(b.survey_result_by_percent) AS reference
+  FROM fact_surveys a JOIN fact_surveys b
+    ON b.parliament_id = a.parliament_id AND b.party_id = a.party_id AND b.institute_id <> a.institute_id
+   AND abs(date_diff('day', a.survey_publish_date, b.survey_publish_date)) <= 14
+  GROUP BY ALL
+), scores AS (
+  SELECT *, (percent - reference) / sqrt(reference * (100 - reference) / total_surveyees) AS score
+  FROM refs WHERE reference > 0 AND reference < 100 AND total_surveyees > 0
+)
+SELECT * FROM scores WHERE abs(score) > 3"""
+)
+
 _LATEST_PER_INSTITUTE = """, latest_poll AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY parliament_id, institute_id
@@ -691,6 +707,7 @@ BY_QUERY = {
     "party_trend_slope": PARTY_TREND_SLOPE,
     "party_change_vs_previous": PARTY_CHANGE_VS_PREVIOUS,
     "institute_house_effect": INSTITUTE_HOUSE_EFFECT,
+    "outlier_results": OUTLIER_RESULTS,
     "latest_poll_per_institute": LATEST_POLL_PER_INSTITUTE,
     "current_standings": CURRENT_STANDINGS,
     "poll_of_polls_daily": POLL_OF_POLLS_DAILY,

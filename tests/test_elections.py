@@ -6,9 +6,9 @@ from itertools import combinations
 
 import pytest
 
-from pollstar.operators.elections import coalition_majorities, seat_projection, swing_since_election
+from pollstar.operators.elections import coalition_majorities, seat_forecast, seat_projection, swing_since_election
 from pollstar.plans import queries
-from pollstar.sources.entries import read_parliament_seats
+from pollstar.sources.entries import read_election_results, read_parliament_seats
 
 STANDINGS = "parliament_id long, party_id long, party_name string, avg_percent double, as_of_date date"
 SEATS = "parliament_id long, seats int, threshold_percent double, seat_method string"
@@ -111,3 +111,59 @@ def test_swing_takes_the_last_election_before_the_standings(spark):
         (1, 3, "C", day(2026, 5, 1), None, 75.0, None),
         (2, 1, "A", None, 10.0, None, None),
     }
+
+
+def forecast_by_hand(standings, daily, results, parliament_seats):
+    """``{(parliament, party): row}``, one scenario and parliament at a time."""
+    polled, held = {}, {}
+    for r in daily:
+        polled.setdefault((r.parliament_id, r.day + datetime.timedelta(1)), {})[r.party_id] = r.avg_percent
+    for r in results:
+        held.setdefault((r.parliament_id, r.election_date), {})[r.party_id] = r.percent
+    scenarios = [{p: v - polled[k][p] for p, v in held[k].items() if p in polled[k]} for k in held if k in polled]
+    votes = {}
+    for r in standings:
+        votes.setdefault(r.parliament_id, {})[r.party_id] = r.avg_percent
+    out = {}
+    for rules in parliament_seats:
+        own, k = votes.get(rules.parliament_id, {}), rules.parliament_id
+        law = rules.seats, rules.threshold_percent, rules.seat_method
+        won = [seats_by_hand({p: max(v + e.get(p, 0.0), 0.0) for p, v in own.items()}, *law) for e in scenarios]
+        for p, seats in seats_by_hand(own, *law).items():
+            n = [w[p] for w in won]
+            if n:
+                chances = sum(x > 0 for x in n) / len(n), sum(2 * x > rules.seats for x in n) / len(n)
+                out[k, p] = (seats, len(n), min(n), pytest.approx(sum(n) / len(n)), max(n), *map(pytest.approx, chances))
+    return out
+
+
+def check_forecast(*tables):
+    found = {(r.parliament_id, r.party_id): tuple(r)[3:] for r in seat_forecast(*tables).collect()}
+    assert found == forecast_by_hand(*(t.collect() for t in tables))
+    return found
+
+
+def test_forecast_by_past_errors(spark):
+    day = datetime.date
+    standings = spark.createDataFrame(
+        [(1, 1, "A", 48.0, day(2026, 5, 1)), (1, 2, None, 47.0, day(2026, 5, 1)), (1, 0, "others", 5.0, day(2026, 5, 1)), (2, 1, "A", 4.0, day(2026, 5, 1))],
+        STANDINGS,
+    )
+    daily = spark.createDataFrame(
+        [(1, day(2020, 1, 4), 1, 30.0), (1, day(2020, 1, 4), 9, 5.0), (3, day(2021, 1, 4), 1, 30.0), (3, day(2021, 1, 4), 2, 50.0), (1, day(2022, 1, 1), 1, 1.0)],
+        "parliament_id long, day date, party_id long, avg_percent double",
+    )
+    results = spark.createDataFrame(
+        [(1, day(2020, 1, 5), 1, 35.0), (1, day(2020, 1, 5), 2, 9.0), (3, day(2021, 1, 5), 2, 0.0), (3, day(2021, 1, 5), 2, 0.0), (1, day(2022, 2, 2), 1, 90.0)],
+        "parliament_id long, election_date date, party_id long, percent double",
+    )
+    seats = spark.createDataFrame([(1, 9, 5.0, "dhondt"), (2, 5, 5.0, "hare")], SEATS)
+    found = check_forecast(standings, daily, results, seats)
+    assert found[1, 2][2] == 0 and len(found) == 4
+    assert seat_forecast(standings, daily, results.limit(0), seats).count() == 0
+
+
+def test_forecast_of_stored_polls(spark, data_root):
+    source = f"{data_root}/sf0.001"
+    tables = queries.current_standings(spark, source).cache(), queries.poll_of_polls_daily(spark, source).cache()
+    assert check_forecast(*tables, read_election_results(spark, source), read_parliament_seats(spark, source))

@@ -21,6 +21,7 @@ CORE = [
     "client_groups",
     "leading_party_periods",
     "poll_error_by_lead_time",
+    "outlier_results",
     "curated_rows",
 ]
 
