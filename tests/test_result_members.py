@@ -2,12 +2,13 @@
 
 import pytest
 
-from pollstar.operators.facts import repeated_members
+from pollstar.operators.facts import repeated_members, unnested_results
 
 # Made-up Results texts: a name given three times, an ordinary object, an empty one, a cut one and none.
 ENTRIES = [("1", '{"1": 5, "2": "6", "1": 7, "1": "8.5"}'), ("2", '{"1": 30, "2": 20}'), ("3", "{}"), ("4", '{"1": 2'), ("5", None)]
 CASES = {
     repeated_members: (3, {("1", "1", 3, 8.5, 2)}),
+    unnested_results: (2, {("1", "2", 6.0, 2), ("1", "1", 8.5, 2), ("2", "1", 30.0, 2), ("2", "2", 20.0, 2)}),
 }
 
 
