@@ -66,12 +66,16 @@ def moves(polls: DataFrame, least_change: float) -> DataFrame:
     )
 
 
+def landed_polls(batch: DataFrame) -> DataFrame:
+    """The loadable polls of a batch. It may come in one large file, so its entries are dealt over all tasks before they are parsed."""
+    poll = F.struct(F.col("survey_publish_date").alias("day"), "survey_id", "landed_at", "results").cast(POLL)
+    return surveys_nested(batch.repartition(F.col("entry_key")), ("landed_at",)).select(*INSTITUTE, "landed_at", poll.alias("poll"))
+
+
 def alert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_root: str, least_change: float = 3.0) -> None:
     """Stores the alerts of one micro-batch of landed survey entries, and what is known after it."""
     before = _state_before(spark, f"{state_root}/known", batch_id)
-    poll = F.struct(F.col("survey_publish_date").alias("day"), "survey_id", "landed_at", "results").cast(POLL)
-    polls = surveys_nested(batch, ("landed_at",)).select(*INSTITUTE, "landed_at", poll.alias("poll"))
-    polls = polls.persist(StorageLevel.MEMORY_AND_DISK)
+    polls = landed_polls(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # One row per landing time, so that a row before is a landing before.
         times = polls.groupBy(*INSTITUTE, "landed_at").agg(F.max("poll").alias("poll"))

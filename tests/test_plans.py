@@ -1,6 +1,8 @@
 """Plans that decide how queries grow: what is ordered, parsed or compared, and where."""
 
 from pollstar.operators.latest import latest_landing
+from pollstar.schemas import SURVEY_ENTRY_COLUMNS
+from pollstar.streaming.poll_alerts import landed_polls
 
 DEALT = "Exchange hashpartitioning(entry_key"
 
@@ -13,3 +15,11 @@ def test_landings_are_dealt_before_they_are_ordered(spark):
     rows = spark.range(9).selectExpr("string(id % 5) AS entry_key", "id AS landed_at")
     assert {r.entry_key: r.landed_at for r in latest_landing(rows).collect()} == {"0": 5, "1": 6, "2": 7, "3": 8, "4": 4}
     assert "Sort" not in plan(latest_landing(rows)).split(DEALT)[1]
+
+
+def test_polls_of_a_batch_are_dealt_before_they_are_parsed(spark):
+    texts = [c for c in SURVEY_ENTRY_COLUMNS if c not in ("landed_at", "Survey_Period")]
+    period = "named_struct('Date_Start', '2026-01-01', 'Date_End', '2026-01-02') AS Survey_Period"
+    batch = spark.range(9).selectExpr(*[f"string(id) AS {c}" for c in texts], "timestamp_ntz'2026-01-03' AS landed_at", period)
+    before, after = plan(landed_polls(batch)).split(DEALT)
+    assert "from_json" in before and "from_json" not in after
