@@ -1,6 +1,7 @@
 """Plans that decide how queries grow: what is ordered, parsed or compared, and where."""
 
 from pollstar.operators.latest import latest_landing
+from pollstar.operators.star import fact_keys
 from pollstar.schemas import SURVEY_ENTRY_COLUMNS
 from pollstar.streaming.poll_alerts import landed_polls
 
@@ -23,3 +24,9 @@ def test_polls_of_a_batch_are_dealt_before_they_are_parsed(spark):
     batch = spark.range(9).selectExpr(*[f"string(id) AS {c}" for c in texts], "timestamp_ntz'2026-01-03' AS landed_at", period)
     before, after = plan(landed_polls(batch)).split(DEALT)
     assert "from_json" in before and "from_json" not in after
+
+
+def test_ids_of_the_fact_are_reduced_before_they_are_taken_apart(spark):
+    fact = spark.range(9).selectExpr("id % 2 AS parliament_id", "id % 3 AS party_id")
+    assert sorted(map(tuple, fact_keys(fact).collect())) == [(0, True, True), (1, True, True), (2, False, True)]
+    assert "HashAggregate" in plan(fact_keys(fact)).split("Generate explode")[1]
