@@ -3,7 +3,8 @@
 Teams that read the star through SQL can register its tables as views and run the
 statement as written. Labels are looked up with left joins, and the parties and
 parliaments that no poll names follow as rows of their own. The fact is never
-shuffled on a dimension's id: only its distinct ids are compared with the dimensions.
+shuffled on a dimension's id: only its distinct ids are compared with the dimensions. Both comparisons
+read both flags of ``named``, so Spark finds the ids in one pass and uses them twice.
 """
 
 from __future__ import annotations
@@ -11,6 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 SERVING_SQL = """
+WITH named AS (
+  SELECT id, bool_or(kind = 'party') AS party, bool_or(kind = 'parliament') AS parliament
+  FROM (SELECT stack(2, 'party', party_id, 'parliament', parliament_id) AS (kind, id)
+        FROM (SELECT DISTINCT party_id, parliament_id FROM {p}surveys))
+  GROUP BY id
+)
 SELECT survey_result_by_percent, survey_publish_date, survey_start_date, survey_end_date, total_surveyees,
        party_name, party_shortcut, parliament_shortcut
 FROM {p}surveys
@@ -18,10 +25,10 @@ LEFT JOIN {p}parties USING (party_id)
 LEFT JOIN {p}parliaments USING (parliament_id)
 UNION ALL
 SELECT NULL, NULL, NULL, NULL, NULL, party_name, party_shortcut, NULL
-FROM {p}parties LEFT ANTI JOIN (SELECT DISTINCT party_id FROM {p}surveys) USING (party_id)
+FROM {p}parties LEFT ANTI JOIN named ON id = party_id AND party AND parliament IS NOT NULL
 UNION ALL
 SELECT NULL, NULL, NULL, NULL, NULL, NULL, NULL, parliament_shortcut
-FROM {p}parliaments LEFT ANTI JOIN (SELECT DISTINCT parliament_id FROM {p}surveys) USING (parliament_id)
+FROM {p}parliaments LEFT ANTI JOIN named ON id = parliament_id AND parliament AND party IS NOT NULL
 """
 
 

@@ -2,6 +2,7 @@
 
 from pollstar.operators.latest import latest_landing
 from pollstar.operators.star import fact_keys
+from pollstar.plans import sql_views
 from pollstar.schemas import SURVEY_ENTRY_COLUMNS
 from pollstar.streaming.poll_alerts import landed_polls
 
@@ -30,3 +31,16 @@ def test_ids_of_the_fact_are_reduced_before_they_are_taken_apart(spark):
     fact = spark.range(9).selectExpr("id % 2 AS parliament_id", "id % 3 AS party_id")
     assert sorted(map(tuple, fact_keys(fact).collect())) == [(0, True, True), (1, True, True), (2, False, True)]
     assert "HashAggregate" in plan(fact_keys(fact)).split("Generate explode")[1]
+
+
+def test_the_sql_view_finds_the_named_ids_once(spark):
+    surveys = spark.range(9).selectExpr(
+        "id % 2 AS parliament_id", "id % 3 AS party_id", "1D AS survey_result_by_percent", "current_date() AS survey_publish_date",
+        "current_date() AS survey_start_date", "current_date() AS survey_end_date", "1 AS total_surveyees",
+    )
+    parties = spark.range(4).selectExpr("id AS party_id", "string(id) AS party_name", "string(id) AS party_shortcut")
+    parliaments = spark.range(4).selectExpr("id AS parliament_id", "string(id) AS parliament_shortcut")
+    sql_views.register_star({"surveys": surveys, "parties": parties, "parliaments": parliaments}, "plans_")
+    serving = sql_views.serving_by_sql(spark, "plans_")
+    assert len(serving.collect()) == 9 + 1 + 2
+    assert "ReusedExchange" in plan(serving)
