@@ -25,6 +25,7 @@ from pollstar.schemas import (
     SURVEY_ENTRIES,
     TASKER_ENTRIES,
 )
+from pollstar.session import shared_folder, stored
 from pollstar.sources.entries import (
     read_election_results,
     read_entry_table,
@@ -369,7 +370,12 @@ def house_adjusted_trend(spark: SparkSession, source_dir: str, shrinkage: float
 
 def outlier_results(spark: SparkSession, source_dir: str, window_days: int = 14, least_score: float = 3.0) -> DataFrame:
     """Results further from other institutes' polls of the same weeks than chance explains."""
-    return trends.outliers(_fact(spark, source_dir), window_days, least_score)
+    # The fact is used twice, and parsing it takes most of the time. So it is stored, and the query runs at once.
+    with stored(_fact(spark, source_dir), "fact") as fact:
+        found = trends.outliers(fact, window_days, least_score)
+        folder = shared_folder(spark, "outliers")
+        found.write.parquet(folder)
+    return spark.read.schema(found.schema).parquet(folder)
 
 
 def support_turning_points(spark: SparkSession, source_dir: str, penalty: float = 25.0) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pollstar.operators.latest import latest_landing
 from pollstar.operators.star import fact_keys
-from pollstar.plans import sql_views
+from pollstar.plans import queries, sql_views
 from pollstar.schemas import SURVEY_ENTRY_COLUMNS
 from pollstar.streaming.poll_alerts import landed_polls
 
@@ -44,3 +44,7 @@ def test_the_sql_view_finds_the_named_ids_once(spark):
     serving = sql_views.serving_by_sql(spark, "plans_")
     assert len(serving.collect()) == 9 + 1 + 2
     assert "ReusedExchange" in plan(serving)
+
+
+def test_polls_are_not_parsed_again_to_judge_their_results(spark, data_root):
+    assert "from_json" not in plan(queries.outlier_results(spark, f"{data_root}/sf0.001"))
