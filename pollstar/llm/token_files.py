@@ -22,6 +22,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +32,8 @@ from pollstar.session import shared_folder
 
 END_ID = 0
 BLOCK_TOKENS = 1 << 19
+# Bytes of ids that are counted at once.
+COUNTED = 1 << 20
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
 #: Bytes of each of the four ranks under a control byte.
@@ -95,6 +98,8 @@ class Encoder:
     UNSAFE = re.compile(r"\0|\s \s|\s\s\Z|[^ ]{400}")
     # What most texts lack, and is quicker to look for.
     SUSPECT = re.compile(r" \s")
+    # 400 characters without a space fill one of these stretches, wherever they begin.
+    STRETCH = 200
 
     def __init__(self, file: str):
         from tokenizers import Tokenizer
@@ -108,10 +113,11 @@ class Encoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
-        first, *later = text.split(" ")
-        plain = "\0" not in text and not text[-2:].isspace() and not self.SUSPECT.search(text) and max(map(len, later), default=0) < 400 > len(first)
+        spaced = all(" " in text[k : k + self.STRETCH] for k in range(0, len(text) - self.STRETCH + 1, self.STRETCH))
+        plain = spaced and "\0" not in text and not text[-2:].isspace() and not self.SUSPECT.search(text)
         if not plain and self.UNSAFE.search(text) or any(x in text for x in self.added):
             return self.whole(text)
+        first, *later = text.split(" ")
         known = self.later
         return (self.first[first] if first else b"") + b"".join([known[x] for x in later])
 
@@ -143,11 +149,14 @@ def _numbers(width: int, ids: bytes) -> np.ndarray:
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(1, np.int64)
     for batch in batches:
-        for width, ids in zip(batch["width"].to_pylist(), batch["ids"], strict=True):
-            new = np.bincount(_numbers(width, ids.as_buffer()))
-            if len(new) > len(counts):
-                counts = np.pad(counts, (0, len(new) - len(counts)))
-            counts[: len(new)] += new
+        # Many documents at once: a count has a place for every id of the vocabulary, and most documents have fewer tokens.
+        for piece in pieces(batch, "ids", COUNTED):
+            for width in pc.unique(piece["width"]).to_pylist():
+                ids = piece["ids"].filter(pc.equal(piece["width"], width))
+                new = np.bincount(_numbers(width, b"".join(ids.to_pylist())))
+                if len(new) > len(counts):
+                    counts = np.pad(counts, (0, len(new) - len(counts)))
+                counts[: len(new)] += new
     seen = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(counts[seen], pa.int64())], names=["id", "n"])
 

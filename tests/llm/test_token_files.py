@@ -5,9 +5,11 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from pollstar.llm import token_files
 from pollstar.llm.token_files import Encoder, encoded_documents, pack, read_tokens, unpack, write_tokens
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -69,3 +71,20 @@ def test_odd_rows_small_blocks_and_an_empty_table(spark, plain, tmp_path):
     assert [r["start"] for r in result] == np.cumsum([0, *(r["n_tokens"] for r in result[:-1])]).tolist()
     write_tokens(documents.limit(0), f"{tmp_path}/b", VOCABULARY)
     assert read_tokens(spark, f"{tmp_path}/b").count() == 0
+
+
+def test_ids_of_many_documents_are_counted_together(monkeypatch):
+    counted, count = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda ids: counted.append(len(ids)) or count(ids))
+    ids = [np.array([1, 2, 2], "<u2").tobytes(), np.array([2, 70_000], "<u4").tobytes()] * 50
+    batch = pa.RecordBatch.from_arrays([pa.array([2, 4] * 50, pa.int32()), pa.array(ids, pa.binary())], names=["width", "ids"])
+    [counts] = token_files._count([batch])
+    assert counts.to_pydict() == {"id": [1, 2, 70_000], "n": [50, 150, 50]}
+    assert sorted(counted) == [100, 150]
+
+
+def test_long_runs_without_spaces_keep_their_ids(encoder):
+    for before in (0, 1, 199, 200):
+        for length in (199, 200, 399, 400, 401):
+            text = "x" * before + " " + "ab-" * (length // 3) + "c" * (length % 3) + " end"
+            assert encoder.encode(text) == encoder.whole(text)
